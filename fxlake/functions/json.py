@@ -4,8 +4,8 @@
 stops after the first JSON value and ignores whatever follows, so
 ``502 Bad Gateway`` would parse as the number 502.  :func:`strict_parse_json`
 adds the missing end-of-input check without leaving the JVM: it compares the
-token shape of the text with the token shape of the parsed value re-serialised.
-Any trailing non-blank text adds tokens to the first and not the second.
+number of JSON tokens in the text with the number in the parsed value
+re-serialised.  Any trailing non-blank text adds tokens to the first only.
 """
 
 from __future__ import annotations
@@ -18,17 +18,18 @@ from pyspark.sql import functions as F
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # A JSON number or literal.
 _JSON_SCALAR = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null"
+# One JSON token: a string, a scalar, or any other single non-blank character.
+_TOKEN = _JSON_STRING + "|" + _JSON_SCALAR + r"|\S"
 # Plain numeric text accepted as a rate: digits with an optional fraction and exponent.
 NUMERIC_TEXT = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def _shape(text: Column) -> Column:
-    """Token shape of JSON text: strings become S, scalars N, blanks vanish."""
-    no_strings = F.regexp_replace(text, F.lit(_JSON_STRING), F.lit("S"))
-    no_scalars = F.regexp_replace(no_strings, F.lit(_JSON_SCALAR), F.lit("N"))
-    return F.regexp_replace(no_scalars, F.lit(r"\s+"), F.lit(""))
+def _token_count(text: Column) -> Column:
+    """Number of JSON tokens in text: strings, scalars and every other non-blank
+    character (brackets, colons, commas, stray text) count one each."""
+    return F.regexp_count(text, F.lit(_TOKEN))
 
 
 def strict_parse_json(text: Column) -> Column:
@@ -38,10 +39,7 @@ def strict_parse_json(text: Column) -> Column:
     ``NaN`` or trailing text.
     """
     parsed = F.try_parse_json(text)
-    return F.when(
-        parsed.isNotNull() & (F.length(_shape(text)) == F.length(_shape(F.to_json(parsed)))),
-        parsed,
-    )
+    return F.when(parsed.isNotNull() & (_token_count(text) == _token_count(F.to_json(parsed))), parsed)
 
 
 def json_kind(v: Column) -> Column:
