@@ -27,6 +27,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from fxlake.session import ship_package
+
 Transport = Callable[[dict], tuple]
 
 LOG_FIELDS = [
@@ -96,6 +98,7 @@ def http_transport(url: str, access_key: str | None = None, timeout: float = 30.
 def fetch_log(chunks: DataFrame, transport: Transport, attempts: int = 3, delay: float = 1.5,
               concurrency: int | None = None) -> DataFrame:
     """Call the API for every chunk; one output row per attempt."""
+    ship_package(chunks.sparkSession)
     spread = chunks.repartition(concurrency) if concurrency else chunks
     schema = T.StructType(list(chunks.schema.fields) + LOG_FIELDS)
     columns = list(chunks.columns)

@@ -34,12 +34,17 @@ def not_null_report(staged: DataFrame, trend: DataFrame, summary: DataFrame) ->
 
 
 def assert_checks_pass(report: DataFrame) -> None:
-    """Fail the run when any check failed (reads only the failing rows)."""
+    """Fail the run when any check failed (reads only the failing rows); the
+    exception carries the full report."""
     failing = [f"{r['model']}.{r['column_name']}={r['failures']}"
                for r in report.where(~F.col("passed")).limit(100).collect()]
     if failing:
-        raise CheckFailed("not-null checks failed: " + ", ".join(failing))
+        raise CheckFailed("not-null checks failed: " + ", ".join(failing), report)
 
 
 class CheckFailed(RuntimeError):
-    pass
+    """A run whose checks failed; ``report`` holds every check's result."""
+
+    def __init__(self, message: str, report: DataFrame):
+        super().__init__(message)
+        self.report = report

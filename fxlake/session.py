@@ -88,3 +88,29 @@ def is_local(path: str) -> bool:
 
 __all__ = ["build_session", "configure", "checkpoint_dir", "work_path", "local_path", "is_local",
            "DEFAULT_CONF"]
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, as ``--py-files`` would.
+
+    Only jobs that run Python on executors (the API fetcher and the stateful
+    poll stream) need it.  The archive is built once per session on the driver
+    and distributed by Spark.
+    """
+    import pathlib
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package = pathlib.Path(__file__).resolve().parent
+    archive = pathlib.Path(tempfile.mkdtemp(prefix="fxlake-pyfiles-")) / "fxlake.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in package.rglob("*.py"):
+            zf.write(path, path.relative_to(package.parent).as_posix())
+    sc.addPyFile(str(archive))
+    _SHIPPED.add(key)
