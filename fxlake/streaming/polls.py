@@ -24,38 +24,59 @@ from fxlake.streaming.sources import poll_stream
 
 OUTCOME_SCHEMA = ("run_id STRING, job_name STRING, outcome STRING, decided_poll BIGINT, decided_at TIMESTAMP, "
                   "started_on TIMESTAMP, completed_on TIMESTAMP, error_message STRING")
-STATE_SCHEMA = "next_poll BIGINT, attempts BIGINT, pending STRING"
-_FIELDS = ["state", "job_name", "error_message", "started_on", "completed_on", "polled_at"]
+STATE_SCHEMA = "next_poll BIGINT, attempts BIGINT, pending STRING, decided BOOLEAN, expires_ms BIGINT"
 _OUT_COLS = ["run_id", "job_name", "outcome", "decided_poll", "decided_at", "started_on", "completed_on",
              "error_message"]
+DAY_MS = 24 * 3600 * 1000
 
 
 def _ts(value):
-    return None if value is None or pd.isna(value) else pd.Timestamp(value).value
+    return None if value is None or pd.isna(value) else pd.Timestamp(value).value // 1000
 
 
-def _decider(max_attempts: int, expire_after_ms: int):
+def _ms(days: int | None) -> int | None:
+    return None if days is None else days * DAY_MS
+
+
+def _stamp(micros):
+    return None if micros is None else pd.Timestamp(micros, unit="us")
+
+
+def _decider(max_attempts: int, open_retention_ms: int | None, decided_retention_ms: int | None):
+    def set_timeout(state: GroupState, at_ms: int | None) -> None:
+        if at_ms is not None:
+            state.setTimeoutTimestamp(max(at_ms, state.getCurrentWatermarkMs() + 1))
+
     def decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         run_id = key[0]
         if state.hasTimedOut:
             state.remove()
             return
         if state.exists:
-            next_poll, attempts, pending_text = state.get
+            next_poll, attempts, pending_text, decided, expires_ms = state.get
             pending = {int(k): v for k, v in json.loads(pending_text).items()}
         else:
-            next_poll, attempts, pending = 1, 0, {}
+            next_poll, attempts, pending, decided, expires_ms = 1, 0, {}, False, 0
+        latest_ms = 0
         for batch in batches:
+            if decided:
+                continue
             for row in batch.itertuples(index=False):
                 poll_no = int(row.poll_no)
+                polled = _ts(row.polled_at)
+                latest_ms = max(latest_ms, (polled or 0) // 1000)
                 if poll_no < next_poll:
                     continue
-                rec = [row.state, row.job_name, row.error_message, _ts(row.started_on), _ts(row.completed_on),
-                       _ts(row.polled_at)]
-                rec = [None if (v is not None and not isinstance(v, str) and pd.isna(v)) else v for v in rec]
+                rec = [row.state, row.job_name, None if pd.isna(row.error_message) else row.error_message,
+                       _ts(row.started_on), _ts(row.completed_on), polled]
                 held = pending.get(poll_no)
-                if held is None or (rec[5] is not None and (held[5] is None or rec[5] < held[5])):
+                if held is None or (polled is not None and (held[5] is None or polled < held[5])):
                     pending[poll_no] = rec
+        base_ms = max(latest_ms, state.getCurrentWatermarkMs())
+        if decided:
+            state.update((next_poll, attempts, "{}", True, expires_ms))
+            set_timeout(state, expires_ms if decided_retention_ms is not None else None)
+            return
         while next_poll in pending:
             st, job, err, started, completed, polled = pending.pop(next_poll)
             outcome = None
@@ -68,28 +89,39 @@ def _decider(max_attempts: int, expire_after_ms: int):
                 if attempts == max_attempts + 1:
                     outcome = "FAILED"
             if outcome is not None:
-                state.remove()
-
-                def stamp(v):
-                    return None if v is None else pd.Timestamp(v)
-
-                yield pd.DataFrame([[run_id, job, outcome, next_poll, stamp(polled), stamp(started),
-                                     stamp(completed), err if outcome == "FAILED" else None]], columns=_OUT_COLS)
+                # Counters and buffered polls are dropped; a one-row marker keeps
+                # a reused run id from being decided twice until it expires.
+                expires = None if decided_retention_ms is None else base_ms + decided_retention_ms
+                state.update((next_poll, attempts, "{}", True, expires))
+                set_timeout(state, expires)
+                yield pd.DataFrame([[run_id, job, outcome, next_poll, _stamp(polled), _stamp(started),
+                                     _stamp(completed), err if outcome == "FAILED" else None]], columns=_OUT_COLS)
                 return
             next_poll += 1
-        state.update((next_poll, attempts, json.dumps({str(k): v for k, v in pending.items()})))
-        state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + expire_after_ms)
+        expires = None if open_retention_ms is None else base_ms + open_retention_ms
+        state.update((next_poll, attempts, json.dumps({str(k): v for k, v in pending.items()}), False, expires))
+        set_timeout(state, expires)
 
     return decide
 
 
-def run_outcome_stream(polls: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS,
-                       lateness: str = "1 day", expire_after_ms: int = 7 * 24 * 3600 * 1000) -> DataFrame:
-    """Streaming outcomes, one row per decided run."""
+def run_outcome_stream(polls: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS, lateness: str = "1 day",
+                       open_retention_days: int | None = None,
+                       decided_retention_days: int | None = None) -> DataFrame:
+    """Streaming outcomes, one row per decided run.
+
+    By default state is kept until decided, then shrinks to a marker, which is
+    what makes the stream equal the batch outcomes over any history (a poll
+    may wait a long time for an earlier poll number).  Setting
+    ``open_retention_days`` / ``decided_retention_days`` bounds state instead:
+    undecided runs and markers then expire that many days of event time after
+    the run's last poll.
+    """
     ship_package(polls.sparkSession)
     return (polls.withWatermark("polled_at", lateness)
             .groupBy("run_id")
-            .applyInPandasWithState(_decider(max_attempts, expire_after_ms), OUTCOME_SCHEMA, STATE_SCHEMA,
+            .applyInPandasWithState(_decider(max_attempts, _ms(open_retention_days), _ms(decided_retention_days)),
+                                    OUTCOME_SCHEMA, STATE_SCHEMA,
                                     "append", GroupStateTimeout.EventTimeTimeout))
 
 
