@@ -3,9 +3,8 @@
 ``try_parse_json`` already rejects repeated keys, ``NaN`` and bare words, but it
 stops after the first JSON value and ignores whatever follows, so
 ``502 Bad Gateway`` would parse as the number 502.  :func:`strict_parse_json`
-adds the missing end-of-input check without leaving the JVM: it compares the
-number of JSON tokens in the text with the number in the parsed value
-re-serialised.  Any trailing non-blank text adds tokens to the first only.
+adds the missing end-of-input check without leaving the JVM (see its
+docstring).
 """
 
 from __future__ import annotations
@@ -20,9 +19,15 @@ _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _JSON_SCALAR = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null"
 # One JSON token: a string, a scalar, or any other single non-blank character.
 _TOKEN = _JSON_STRING + "|" + _JSON_SCALAR + r"|\S"
+# Closing element appended when checking that text holds exactly one JSON value.
+_SENTINEL = "__fxlake_end_of_json_value__"
 # Plain numeric text accepted as a rate: digits with an optional fraction and exponent.
 NUMERIC_TEXT = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
+# Compact JSON text of a number, and of a string holding plain numeric text.
+_NUMBER_JSON = r"^-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$"
+_NUMERIC_STRING_JSON = '^"' + NUMERIC_TEXT[1:-1] + '"$'
+
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -37,9 +42,20 @@ def strict_parse_json(text: Column) -> Column:
 
     Returns a VARIANT, or NULL for NULL input, invalid JSON, repeated keys,
     ``NaN`` or trailing text.
+
+    The text is parsed once as the array ``[text,"<sentinel>"]``: it is valid
+    with the sentinel as its second and last element only when the text is
+    one complete JSON value, since any trailing text either breaks the array
+    or moves the sentinel.  Text that itself contains the sentinel falls back
+    to comparing token counts.
     """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SENTINEL}"]')))
+    exact = ((F.try_variant_get(wrapped, "$[1]", "string") == _SENTINEL)
+             & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
+    by_sentinel = F.when(exact, F.try_variant_get(wrapped, "$[0]", "variant"))
     parsed = F.try_parse_json(text)
-    return F.when(parsed.isNotNull() & (_token_count(text) == _token_count(F.to_json(parsed))), parsed)
+    by_tokens = F.when(parsed.isNotNull() & (_token_count(text) == _token_count(F.to_json(parsed))), parsed)
+    return F.when(F.instr(text, _SENTINEL) > 0, by_tokens).otherwise(by_sentinel)
 
 
 def json_kind(v: Column) -> Column:
@@ -66,11 +82,17 @@ def variant_text(v: Column, path: str = "$") -> Column:
 
 
 def variant_number(v: Column) -> Column:
-    """A JSON number, or a string holding plain numeric text, as DOUBLE; anything else NULL."""
-    kind = json_kind(v)
-    as_text = F.try_variant_get(v, "$", "string")
-    return (F.when(kind == "number", F.try_variant_get(v, "$", "double"))
-            .when((kind == "string") & as_text.rlike(NUMERIC_TEXT), as_text.try_cast("double")))
+    """A JSON number, or a string holding plain numeric text, as DOUBLE; anything else NULL.
+
+    Works on the value's compact JSON text: a number is written bare and starts
+    with a digit or '-', a string starts with a quote, and a plain numeric
+    string needs no escapes.
+    """
+    j = F.to_json(v)
+    first = F.ascii(j)
+    inner = F.regexp_extract(j, '^"(.*)"$', 1)
+    return (F.when(first.between(48, 57) | (first == 45), j.try_cast("double"))
+            .when((first == 34) & j.rlike(_NUMERIC_STRING_JSON), inner.try_cast("double")))
 
 
 def json_is_falsy(v: Column) -> Column:

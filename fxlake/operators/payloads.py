@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.functions import (parse_api_timestamp, strict_date, strict_parse_json, variant_map,
+from fxlake.functions import (filter_once, parse_api_timestamp, strict_date, strict_parse_json, variant_map,
                               variant_number, variant_text)
 
 DEFAULT_BASE = "USD"
@@ -31,30 +31,21 @@ def parse_payloads(payloads: DataFrame, text_col: str = "raw_data") -> DataFrame
                         .otherwise(F.lit("object"))))
 
 
-def _header(doc: Column) -> dict:
-    base = F.upper(F.coalesce(variant_text(doc, "$.source"), variant_text(doc, "$.base")))
-    api_timestamp = variant_text(doc, "$.timestamp")
-    return {
-        "base_currency": base,
-        "api_timestamp": api_timestamp,
-        "api_ts": parse_api_timestamp(api_timestamp),
-    }
-
-
 def payload_headers(payloads: DataFrame) -> DataFrame:
-    """Objects only, with header fields and ``quotes`` as MAP<STRING, VARIANT>.
+    """Objects only, with header fields and ``quotes`` (VARIANT, NULL when missing).
 
     Keeps ``payload_id``, ``landed_at`` and ``doc``; repeats stay.
     """
-    parsed = parse_payloads(payloads).where(F.col("parse_state") == "object")
-    header = _header(F.col("doc"))
-    return parsed.select(
+    parsed = filter_once(parse_payloads(payloads), F.col("parse_state") == "object")
+    doc = F.col("doc")
+    fields = parsed.select(
         "payload_id", "landed_at", "doc",
-        header["base_currency"].alias("base_currency"),
-        header["api_timestamp"].alias("api_timestamp"),
-        header["api_ts"].alias("api_ts"),
-        variant_map(F.col("doc"), "$.quotes").alias("quotes"),
+        F.upper(F.coalesce(variant_text(doc, "$.source"), variant_text(doc, "$.base"))).alias("base_currency"),
+        variant_text(doc, "$.timestamp").alias("api_timestamp"),
+        F.try_variant_get(doc, "$.quotes", "variant").alias("quotes"),
     )
+    return fields.select("payload_id", "landed_at", "doc", "base_currency", "api_timestamp",
+                         parse_api_timestamp(F.col("api_timestamp")).alias("api_ts"), "quotes")
 
 
 def payload_documents(payloads: DataFrame) -> DataFrame:
@@ -62,36 +53,48 @@ def payload_documents(payloads: DataFrame) -> DataFrame:
 
     Columns: payload_id, landed_at, base_currency, api_timestamp, api_ts, quote_dates.
     """
+    entries = variant_map(F.col("quotes"))
     return payload_headers(payloads).select(
         "payload_id", "landed_at", "base_currency", "api_timestamp", "api_ts",
-        F.when(F.col("quotes").isNotNull(), F.size("quotes")).cast("int").alias("quote_dates"),
+        F.when(entries.isNotNull(), F.size(entries)).cast("int").alias("quote_dates"),
     )
 
 
+def _object_entries(df: DataFrame, column: str, key: str, value: str) -> DataFrame:
+    """One row per entry of the JSON object in ``column`` (a VARIANT), as
+    (``key``, ``value``) columns added to the row.  Arrays, scalars and NULL
+    give no rows.  ``variant_explode`` runs as a generator: no join happens.
+    """
+    spark = df.sparkSession
+    left = df.alias("o")
+    exploded = left.lateralJoin(spark.tvf.variant_explode(F.col(f"o.{column}").outer()).alias("e"))
+    keep = [F.col(f"o.{c}") for c in df.columns if c != column]
+    return (exploded.where(F.col("e.key").isNotNull())
+            .select(*keep, F.col("e.key").alias(key), F.col("e.value").alias(value)))
+
+
 def _flatten(headers: DataFrame, default_base: str = DEFAULT_BASE) -> DataFrame:
-    """Both flattens: one row per (date entry with an object value) x (pair entry)."""
-    dates = headers.select(
-        "payload_id", "landed_at", "base_currency", "api_ts",
-        F.explode("quotes").alias("date_key", "date_value"),
-    )
-    pairs = dates.select(
-        "payload_id", "landed_at", "base_currency", "api_ts", "date_key",
-        F.explode(variant_map(F.col("date_value"))).alias("quote_key", "quote_value"),
+    """Both flattens: one row per (date entry with an object value) x (pair entry).
+
+    The date key is parsed once per date entry, before the pairs are exploded.
+    """
+    base = headers.select(
+        "payload_id", "landed_at", F.coalesce(F.col("base_currency"), F.lit(default_base)).alias("base_currency"),
+        "api_ts", "quotes",
     )
-    base = F.coalesce(F.col("base_currency"), F.lit(default_base))
+    dates = _object_entries(base, "quotes", "date_key", "date_value")
+    dated = dates.withColumn("end_date", strict_date(F.col("date_key")))
+    pairs = _object_entries(dated, "date_value", "quote_key", "quote_value")
     key = F.upper(F.col("quote_key"))
-    target = F.when(key.startswith(base), F.expr("substr(upper(quote_key), length(base_currency_d) + 1)")).otherwise(key)
-    return (pairs
-            .withColumn("base_currency_d", base)
-            .select(
-                "payload_id", "landed_at", "date_key", "quote_key",
-                strict_date(F.col("date_key")).alias("end_date"),
-                F.col("base_currency_d").alias("base_currency"),
-                target.alias("target_currency"),
-                variant_number(F.col("quote_value")).alias("rate"),
-                "api_ts",
-                "quote_value",
-            ))
+    code = F.col("base_currency")
+    target = F.when(key.startswith(code), F.substring(key, F.length(code) + 1, 1 << 20)).otherwise(key)
+    return pairs.select(
+        "payload_id", "landed_at", "date_key", "quote_key", "end_date", "base_currency",
+        target.alias("target_currency"),
+        variant_number(F.col("quote_value")).alias("rate"),
+        "api_ts",
+        "quote_value",
+    )
 
 
 def quote_rows(payloads: DataFrame, default_base: str = DEFAULT_BASE, keep_value: bool = False) -> DataFrame:
@@ -110,7 +113,7 @@ WELL_FORMED_COLUMNS = ["payload_id", "landed_at", "end_date", "base_currency", "
 def well_formed(quotes: DataFrame) -> DataFrame:
     """Quotes with a valid date and a usable rate; runs before the revision choice
     so a broken newer revision never hides an older good rate."""
-    return quotes.where(F.col("end_date").isNotNull() & F.col("rate").isNotNull()).select(*WELL_FORMED_COLUMNS)
+    return filter_once(quotes, F.col("end_date").isNotNull() & F.col("rate").isNotNull()).select(*WELL_FORMED_COLUMNS)
 
 
 def well_formed_quotes(payloads: DataFrame, default_base: str = DEFAULT_BASE) -> DataFrame:
@@ -120,8 +123,7 @@ def well_formed_quotes(payloads: DataFrame, default_base: str = DEFAULT_BASE) ->
 def quarantine_bad_quotes(payloads: DataFrame, default_base: str = DEFAULT_BASE) -> DataFrame:
     """Every flattened quote that staging drops, with 'bad_date' or 'bad_rate'."""
     quotes = quote_rows(payloads, default_base, keep_value=True)
-    return (quotes
-            .where(F.col("end_date").isNull() | F.col("rate").isNull())
+    return (filter_once(quotes, F.col("end_date").isNull() | F.col("rate").isNull())
             .select(
                 "payload_id", "date_key", "quote_key", "base_currency",
                 F.to_json("quote_value").alias("raw_value"),
@@ -141,6 +143,5 @@ def unparsable_payloads(payloads: DataFrame) -> DataFrame:
     reason = (F.when(F.col("parse_state") != "object", F.col("parse_state"))
               .when(quotes.isNull(), F.lit("no_quotes"))
               .when(~yields_rows, F.lit("empty_quotes")))
-    return (parsed
-            .select("payload_id", "landed_at", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return filter_once(parsed.select("payload_id", "landed_at", reason.alias("reason")),
+                       F.col("reason").isNotNull())

@@ -13,12 +13,12 @@ from fxlake.sources import tables
 
 def _latest(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
-    return revisions.latest_quotes(payloads.well_formed_quotes(tables.rate_payloads(spark, folder)))
+    return revisions.latest_quotes(payloads.well_formed_quotes(tables.rate_payloads_spread(spark, folder)))
 
 
 def _staged(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
-    return staging.stage_rates(payloads.well_formed_quotes(tables.rate_payloads(spark, folder)))
+    return staging.stage_rates(payloads.well_formed_quotes(tables.rate_payloads_spread(spark, folder)))
 
 
 def daily_rate_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,7 @@ def incremental_cutoff(spark: SparkSession, folder: str, target_landed_before: s
     """Restaged rows an incremental run may write, with the staged table as it
     stood when ``target_landed_before`` was reached."""
     configure(spark)
-    landed = tables.rate_payloads(spark, folder)
+    landed = tables.rate_payloads_spread(spark, folder)
     target = staged_from(landed.where(F.col("landed_at") < utc_time(target_landed_before)))
     cutoff = inc.incremental_cutoff(target, lookback_days)
     recent = inc.incremental_filter(payloads.well_formed_quotes(landed), cutoff)
@@ -46,7 +46,7 @@ def incremental_cutoff(spark: SparkSession, folder: str, target_landed_before: s
 def staged_snapshot_as_of(spark: SparkSession, folder: str, landed_by: str = SNAPSHOT_LANDED_BY) -> DataFrame:
     """The staged table a full rebuild would have produced from payloads landed by ``landed_by``."""
     configure(spark)
-    landed = tables.rate_payloads(spark, folder).where(F.col("landed_at") <= utc_time(landed_by))
+    landed = tables.spread(tables.rate_payloads(spark, folder).where(F.col("landed_at") <= utc_time(landed_by)))
     return staged_from(landed).drop("loaded_at")
 
 

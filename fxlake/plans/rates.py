@@ -19,7 +19,7 @@ AS_OF = dt.date(2025, 12, 31)
 
 def _payloads(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
-    return tables.rate_payloads(spark, folder)
+    return tables.rate_payloads_spread(spark, folder)
 
 
 def _well_formed(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,3 +49,19 @@ def run_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_polls(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "job_polls")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer splits than the cluster has cores.
+
+    Parsing payload JSON is CPU-bound; a small table stored in a few row
+    groups would otherwise parse on a few cores.  A large table already has
+    more splits than cores and is left untouched (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def rate_payloads_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """``rate_payloads`` with at least one scan split per core."""
+    return spread(rate_payloads(spark, folder))
