@@ -96,3 +96,12 @@ def deduplicated_run_events(events: DataFrame) -> DataFrame:
             .agg(first, F.count(F.lit(1)).alias("deliveries"))
             .select("event_id", F.col("first.event").alias("event"),
                     F.col("first.received_at").alias("first_received_at"), "deliveries"))
+
+
+# Reference SQL (DuckDB dialect) for deduplicated deliveries; among deliveries
+# sharing the first arrival time the smallest event text is kept, as the operator does.
+DEDUPLICATED_RUN_EVENTS_SQL = """
+SELECT event_id, first(event ORDER BY received_at, event) AS event, min(received_at) AS first_received_at,
+       CAST(count(*) AS BIGINT) AS deliveries
+FROM run_events GROUP BY event_id
+"""

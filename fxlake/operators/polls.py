@@ -140,3 +140,69 @@ def event_poll_reconciliation(routed: DataFrame, outcomes: DataFrame) -> DataFra
                          F.coalesce("succeeded_notices", F.lit(0)).cast("bigint").alias("succeeded_notices"),
                          F.coalesce("failed_notices", F.lit(0)).cast("bigint").alias("failed_notices"),
                          F.coalesce(agrees, F.lit(False)).alias("agrees"))
+
+
+# Reference SQL (DuckDB dialect, tables as views) for the poll-decided outcomes with
+# max_attempts = 150, used by the tests to check the DataFrame operators.
+_DECIDED_RUNS_CTE = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY run_id, poll_no
+        ORDER BY polled_at, state NULLS FIRST, job_name NULLS FIRST, error_message NULLS FIRST,
+                 started_on NULLS FIRST, completed_on NULLS FIRST) AS rn
+    FROM job_polls
+), distinct_polls AS (
+    SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1
+), counted AS (
+    SELECT *,
+           state IN ('SUCCEEDED', 'FAILED', 'STOPPED', 'TIMEOUT', 'START_FAILED') AS terminal,
+           state NOT IN ('SUCCEEDED', 'FAILED', 'STOPPED', 'TIMEOUT', 'START_FAILED', 'RUNNING') AS counting
+    FROM distinct_polls
+), attempts AS (
+    SELECT *, sum(CASE WHEN counting THEN 1 ELSE 0 END) OVER (
+        PARTITION BY run_id ORDER BY poll_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS attempts
+    FROM counted
+), deciders AS (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY poll_no) AS k
+    FROM attempts WHERE terminal OR (counting AND attempts = 151)
+), outcomes AS (
+    SELECT run_id, job_name,
+           CASE WHEN state = 'SUCCEEDED' THEN 'SUCCEEDED' ELSE 'FAILED' END AS outcome,
+           poll_no AS decided_poll, polled_at AS decided_at, started_on, completed_on,
+           CASE WHEN state = 'SUCCEEDED' THEN NULL ELSE error_message END AS error_message
+    FROM deciders WHERE k = 1
+)
+"""
+
+RUN_OUTCOMES_SQL = _DECIDED_RUNS_CTE + "SELECT * FROM outcomes"
+
+OPEN_RUNS_SQL = _DECIDED_RUNS_CTE + """
+, last_polls AS (
+    SELECT run_id, job_name, poll_no, state,
+           row_number() OVER (PARTITION BY run_id ORDER BY poll_no DESC) AS k
+    FROM distinct_polls
+), spans AS (
+    SELECT run_id, count(DISTINCT poll_no) AS polls, min(polled_at) AS first_polled_at,
+           max(polled_at) AS last_polled_at
+    FROM job_polls GROUP BY run_id
+)
+SELECT s.run_id, l.job_name, CAST(s.polls AS BIGINT) AS polls, l.poll_no AS last_poll, l.state AS last_state,
+       s.first_polled_at, s.last_polled_at
+FROM spans s JOIN last_polls l ON l.run_id = s.run_id AND l.k = 1
+WHERE s.run_id NOT IN (SELECT run_id FROM outcomes)
+"""
+
+JOB_RUN_DURATIONS_SQL = _DECIDED_RUNS_CTE + """
+SELECT job_name, CAST(count(*) AS BIGINT) AS runs,
+       CAST(count(*) FILTER (WHERE outcome = 'SUCCEEDED') AS BIGINT) AS succeeded,
+       CAST(count(*) FILTER (WHERE outcome = 'FAILED') AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE outcome = 'SUCCEEDED') AS DOUBLE) / count(*) AS success_rate,
+       avg(date_diff('microsecond', started_on, completed_on) / 1e6) AS avg_duration_s,
+       max(date_diff('microsecond', started_on, completed_on) / 1e6) AS max_duration_s
+FROM outcomes GROUP BY job_name
+"""
+
+RUN_FAILURE_REASONS_SQL = _DECIDED_RUNS_CTE + """
+SELECT job_name, error_message, CAST(count(*) AS BIGINT) AS failures, max(decided_at) AS last_decided_at
+FROM outcomes WHERE outcome = 'FAILED' GROUP BY job_name, error_message
+"""
