@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxlake.functions import filter_once
+
 SUCCESS_STATES = ("SUCCEEDED",)
 FAILURE_STATES = ("FAILED", "STOPPED", "TIMEOUT", "START_FAILED")
 WAIT_STATES = ("RUNNING",)
@@ -124,8 +126,7 @@ def consecutive_failures(outcomes: DataFrame, min_length: int = 2) -> DataFrame:
 
 def event_poll_reconciliation(routed: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per run: decided outcome next to its notices, and whether they agree."""
-    up = F.upper("status")
-    notices = (routed.where(F.col("run_id").isNotNull())
+    notices = (filter_once(routed, F.col("run_id").isNotNull())
                .groupBy("run_id")
                .agg(F.count(F.lit(1)).alias("notices"),
                     F.count_if(F.col("route") == "downstream").alias("succeeded_notices"),
@@ -135,7 +136,6 @@ def event_poll_reconciliation(routed: DataFrame, outcomes: DataFrame) -> DataFra
     agrees = (F.col("outcome").isNotNull() & (n > 0)
               & (((F.col("outcome") == "SUCCEEDED") & (F.col("succeeded_notices") == n))
                  | ((F.col("outcome") == "FAILED") & (F.col("failed_notices") == n))))
-    del up
     return joined.select("run_id", "outcome", n.cast("bigint").alias("notices"),
                          F.coalesce("succeeded_notices", F.lit(0)).cast("bigint").alias("succeeded_notices"),
                          F.coalesce("failed_notices", F.lit(0)).cast("bigint").alias("failed_notices"),
