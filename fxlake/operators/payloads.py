@@ -10,37 +10,57 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
-from fxlake.functions import (filter_once, parse_api_timestamp, strict_date, strict_parse_json, variant_map,
-                              variant_number, variant_text)
+from fxlake.functions import (filter_once, json_kind, parse_api_timestamp, strict_date, strict_parse_json,
+                              variant_map, variant_number, variant_text)
 
 DEFAULT_BASE = "USD"
 
 
-def parse_payloads(payloads: DataFrame, text_col: str = "raw_data") -> DataFrame:
-    """Add ``doc`` (the strictly parsed VARIANT, NULL when unparsable) and
-    ``parse_state``: 'null', 'not_json', 'not_object' or 'object'."""
-    doc = strict_parse_json(F.col(text_col))
-    is_object = F.col(text_col).rlike(r"^\s*\{")
-    return (payloads
-            .withColumn("doc", doc)
-            .withColumn("parse_state",
-                        F.when(F.col(text_col).isNull(), F.lit("null"))
-                        .when(F.col("doc").isNull(), F.lit("not_json"))
-                        .when(~is_object, F.lit("not_object"))
-                        .otherwise(F.lit("object"))))
+def select_payload(payloads: DataFrame, text_col: str = "raw_data", value_col: str = "value") -> Column:
+    """The payload document: an already parsed VARIANT ``value`` column when the
+    input has one and it is set, else the strictly parsed text."""
+    parsed = strict_parse_json(F.col(text_col))
+    if value_col in payloads.columns and isinstance(payloads.schema[value_col].dataType, VariantType):
+        return F.coalesce(F.col(value_col), parsed)
+    return parsed
 
 
-def payload_headers(payloads: DataFrame) -> DataFrame:
-    """Objects only, with header fields and ``quotes`` (VARIANT, NULL when missing).
-
-    Keeps ``payload_id``, ``landed_at`` and ``doc``; repeats stay.
-    """
-    parsed = filter_once(parse_payloads(payloads), F.col("parse_state") == "object")
+def parse_payloads(payloads: DataFrame, text_col: str = "raw_data") -> DataFrame:
+    """Add ``doc`` (the payload as VARIANT, NULL when unparsable) and
+    ``parse_state``: 'null', 'not_json', 'not_object' or 'object'."""
+    has_value = "value" in payloads.columns and isinstance(payloads.schema["value"].dataType, VariantType)
+    text_object = F.col(text_col).rlike(r"^\s*\{")
+    with_doc = payloads.withColumn("doc", select_payload(payloads, text_col))
+    if has_value:
+        given = F.col("value").isNotNull()
+        with_doc = with_doc.withColumn("doc_kind", json_kind(F.col("value")))
+        is_object = F.when(given, F.col("doc_kind") == "object").otherwise(text_object)
+        missing = F.col(text_col).isNull() & ~given
+    else:
+        is_object = text_object
+        missing = F.col(text_col).isNull()
+    staged = with_doc.withColumn(
+        "parse_state",
+        F.when(missing, F.lit("null"))
+        .when(F.col("doc").isNull(), F.lit("not_json"))
+        .when(~is_object, F.lit("not_object"))
+        .otherwise(F.lit("object")))
+    return staged.drop("doc_kind") if has_value else staged
+
+
+def extract_header(parsed: DataFrame, default_base: str | None = None) -> DataFrame:
+    """Header fields of object payloads, read as text: ``base_currency`` (upper
+    of ``source``, else of ``base``), ``api_timestamp`` and its epoch-aware
+    ``api_ts``, plus ``quotes`` (VARIANT).  Header ``end_date`` and ``privacy``
+    are not carried."""
+    objects = filter_once(parsed, F.col("parse_state") == "object")
     doc = F.col("doc")
-    fields = parsed.select(
+    base = F.upper(F.coalesce(variant_text(doc, "$.source"), variant_text(doc, "$.base")))
+    fields = objects.select(
         "payload_id", "landed_at", "doc",
-        F.upper(F.coalesce(variant_text(doc, "$.source"), variant_text(doc, "$.base"))).alias("base_currency"),
+        (base if default_base is None else F.coalesce(base, F.lit(default_base))).alias("base_currency"),
         variant_text(doc, "$.timestamp").alias("api_timestamp"),
         F.try_variant_get(doc, "$.quotes", "variant").alias("quotes"),
     )
@@ -48,6 +68,14 @@ def payload_headers(payloads: DataFrame) -> DataFrame:
                          parse_api_timestamp(F.col("api_timestamp")).alias("api_ts"), "quotes")
 
 
+def payload_headers(payloads: DataFrame) -> DataFrame:
+    """Objects only, with header fields and ``quotes`` (VARIANT, NULL when missing).
+
+    Keeps ``payload_id``, ``landed_at`` and ``doc``; repeats stay.
+    """
+    return extract_header(parse_payloads(payloads))
+
+
 def payload_documents(payloads: DataFrame) -> DataFrame:
     """One row per payload that is exactly one JSON object, with its header fields.
 
@@ -73,28 +101,49 @@ def _object_entries(df: DataFrame, column: str, key: str, value: str) -> DataFra
             .select(*keep, F.col("e.key").alias(key), F.col("e.value").alias(value)))
 
 
-def _flatten(headers: DataFrame, default_base: str = DEFAULT_BASE) -> DataFrame:
-    """Both flattens: one row per (date entry with an object value) x (pair entry).
+def flatten_dates(headers: DataFrame) -> DataFrame:
+    """One row per entry of ``quotes``: ``date_key`` and ``date_value``.  A
+    missing, empty, scalar or array ``quotes`` gives no rows."""
+    return _object_entries(headers.drop("doc") if "doc" in headers.columns else headers,
+                           "quotes", "date_key", "date_value")
 
-    The date key is parsed once per date entry, before the pairs are exploded.
-    """
-    base = headers.select(
-        "payload_id", "landed_at", F.coalesce(F.col("base_currency"), F.lit(default_base)).alias("base_currency"),
-        "api_ts", "quotes",
-    )
-    dates = _object_entries(base, "quotes", "date_key", "date_value")
+
+def flatten_quotes(dates: DataFrame) -> DataFrame:
+    """One row per pair inside each object-valued date entry: ``quote_key`` and
+    ``quote_value``; other date values give no rows.  The date key is typed
+    once per date entry (``end_date``, see :func:`cast_quotes`)."""
     dated = dates.withColumn("end_date", strict_date(F.col("date_key")))
-    pairs = _object_entries(dated, "date_value", "quote_key", "quote_value")
+    return _object_entries(dated, "date_value", "quote_key", "quote_value")
+
+
+def cast_quotes(quotes: DataFrame) -> DataFrame:
+    """Typed ``end_date`` (strict yyyy-MM-dd, else NULL) and ``rate`` (a JSON
+    number or plain numeric text, else NULL)."""
+    out = quotes if "end_date" in quotes.columns else quotes.withColumn("end_date", strict_date(F.col("date_key")))
+    return out.withColumn("rate", variant_number(F.col("quote_value")))
+
+
+def normalize_pairs(quotes: DataFrame, default_base: str = DEFAULT_BASE) -> DataFrame:
+    """``base_currency`` defaulted to ``default_base`` when NULL (an empty base
+    stays empty) and ``target_currency``: the uppercased pair key with one
+    leading base code removed."""
+    code = F.coalesce(F.col("base_currency"), F.lit(default_base))
     key = F.upper(F.col("quote_key"))
-    code = F.col("base_currency")
-    target = F.when(key.startswith(code), F.substring(key, F.length(code) + 1, 1 << 20)).otherwise(key)
-    return pairs.select(
-        "payload_id", "landed_at", "date_key", "quote_key", "end_date", "base_currency",
-        target.alias("target_currency"),
-        variant_number(F.col("quote_value")).alias("rate"),
-        "api_ts",
-        "quote_value",
-    )
+    with_base = quotes.withColumn("base_currency", code)
+    base = F.col("base_currency")
+    target = F.when(key.startswith(base), F.substring(key, F.length(base) + 1, 1 << 20)).otherwise(key)
+    return with_base.withColumn("target_currency", target)
+
+
+QUOTE_COLUMNS = ["payload_id", "landed_at", "date_key", "quote_key", "end_date", "base_currency",
+                 "target_currency", "rate", "api_ts"]
+
+
+def _flatten(headers: DataFrame, default_base: str = DEFAULT_BASE) -> DataFrame:
+    """Both flattens, typing and pair normalization, keeping the raw value."""
+    base = headers.select("payload_id", "landed_at", "base_currency", "api_ts", "quotes")
+    pairs = normalize_pairs(flatten_quotes(flatten_dates(base)), default_base)
+    return cast_quotes(pairs).select(*QUOTE_COLUMNS, "quote_value")
 
 
 def quote_rows(payloads: DataFrame, default_base: str = DEFAULT_BASE, keep_value: bool = False) -> DataFrame:
@@ -110,10 +159,15 @@ def quote_rows(payloads: DataFrame, default_base: str = DEFAULT_BASE, keep_value
 WELL_FORMED_COLUMNS = ["payload_id", "landed_at", "end_date", "base_currency", "target_currency", "rate", "api_ts"]
 
 
+def drop_malformed(quotes: DataFrame) -> DataFrame:
+    """Quotes with a valid date and a usable rate (all columns kept)."""
+    return filter_once(quotes, F.col("end_date").isNotNull() & F.col("rate").isNotNull())
+
+
 def well_formed(quotes: DataFrame) -> DataFrame:
     """Quotes with a valid date and a usable rate; runs before the revision choice
     so a broken newer revision never hides an older good rate."""
-    return filter_once(quotes, F.col("end_date").isNotNull() & F.col("rate").isNotNull()).select(*WELL_FORMED_COLUMNS)
+    return drop_malformed(quotes).select(*WELL_FORMED_COLUMNS)
 
 
 def well_formed_quotes(payloads: DataFrame, default_base: str = DEFAULT_BASE) -> DataFrame:

@@ -18,7 +18,8 @@ DEFAULT_MAX_DAYS = 365
 
 # An ISO calendar date, optionally followed by 'T' or a space and a time of day.
 _DATE_TEXT = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-              r"(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$")
+              r"(?:[T ](?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?"
+              r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$")
 
 
 def _request_date(text: Column, today: Column) -> tuple[Column, Column]:

@@ -201,3 +201,14 @@ def test_staging_matches_brute_force_on_odd_tables(spark, data_dir):
     got = set(rows_of(staging.stage_rates(payloads.well_formed_quotes(tables.rate_payloads(spark, folder))),
                       "base_currency", "end_date", "eur_rate", "gbp_rate", "inr_rate"))
     assert got == _brute_staged(folder)
+
+
+def test_parsed_value_column_is_preferred(spark):
+    """The worked case again with the payload already parsed into a VARIANT column."""
+    df = payload_rows(spark, WORKED)
+    as_value = df.select("payload_id", F.lit(None).cast("string").alias("raw_data"), "landed_at",
+                         F.try_parse_json("raw_data").alias("value"))
+    staged = staging.stage_rates(payloads.well_formed_quotes(as_value))
+    assert rows_of(staged, *STAGED) == EXPECTED
+    reasons = dict(rows_of(payloads.unparsable_payloads(as_value), "payload_id", "reason"))
+    assert reasons == {"p5": "no_quotes", "p6": "null", "p7": "null"}
