@@ -32,6 +32,10 @@ def build_session(master: str = "local[*]", app_name: str = "fxlake",
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
+    if master.startswith("local"):
+        # A distributed listing job pays off for object stores on a cluster; on
+        # one machine listing many folders directly on the driver is faster.
+        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():

@@ -24,9 +24,15 @@ def compact_json(text_col: str = "body"):
 
 def land_payloads(payloads: DataFrame, root: str, line_col: str = "raw_data") -> None:
     """Write (year, month, chunk, line) rows as text files under partition
-    folders, replacing only the chunk folders present in ``payloads``."""
+    folders, replacing only the chunk folders present in ``payloads``.
+
+    Each chunk folder gets one file.  The rows are spread over one task per
+    core with an explicit count, which adaptive execution keeps: many small
+    chunk files are then written in parallel instead of by one coalesced task.
+    """
+    tasks = payloads.sparkSession.sparkContext.defaultParallelism
     (payloads.select(*PARTITIONS, F.col(line_col).alias("value"))
-     .repartition(*PARTITIONS)
+     .repartition(tasks, *PARTITIONS)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS)
