@@ -98,18 +98,20 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, as ``--py-files`` would.
+    """Make this package importable in Python workers of a local session.
 
-    Only jobs that run Python on executors (the API fetcher and the stateful
-    poll stream) need it.  The archive is built once per session on the driver
-    and distributed by Spark.
+    Only jobs that run Python on executors (the API fetcher, the stateful poll
+    stream and the per-date graph search) need it.  On a cluster the package
+    is deployed with the application (``spark-submit --py-files fxlake.zip``);
+    a local session, whose workers do not see the driver's import path, gets
+    an archive built once per application and added with ``addPyFile``.
     """
     import pathlib
     import zipfile
 
     sc = spark.sparkContext
     key = sc.applicationId
-    if key in _SHIPPED:
+    if key in _SHIPPED or not sc.master.startswith("local"):
         return
     package = pathlib.Path(__file__).resolve().parent
     archive = pathlib.Path(tempfile.mkdtemp(prefix="fxlake-pyfiles-")) / "fxlake.zip"
