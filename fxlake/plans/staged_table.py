@@ -25,8 +25,12 @@ from fxlake.sources.staged import PARTITION, read_staged, with_month, write_stag
 
 def rebuild(spark: SparkSession, landed: DataFrame, staged_path: str, loaded_at=None) -> None:
     """Stage every landed payload and replace the whole table."""
-    write_staged(staging.stage_rates(payloads.well_formed_quotes(landed), loaded_at=loaded_at),
-                 staged_path, replace_all=True)
+    rebuild_from_quotes(spark, payloads.well_formed_quotes(landed), staged_path, loaded_at)
+
+
+def rebuild_from_quotes(spark: SparkSession, well_formed: DataFrame, staged_path: str, loaded_at=None) -> None:
+    """Stage already flattened well-formed quotes and replace the whole table."""
+    write_staged(staging.stage_rates(well_formed, loaded_at=loaded_at), staged_path, replace_all=True)
 
 
 def write_months(spark: SparkSession, rows: DataFrame, staged_path: str) -> list[str]:
@@ -100,8 +104,15 @@ def merge_increment(spark: SparkSession, landed: DataFrame, staged_path: str,
                     loaded_at=None) -> MergeRun:
     """Restage the dates on or after the cutoff from all landed payloads and
     upsert them into the staged table."""
+    return merge_quotes(spark, payloads.well_formed_quotes(landed), staged_path, lookback_days, run_id, loaded_at)
+
+
+def merge_quotes(spark: SparkSession, well_formed: DataFrame, staged_path: str,
+                 lookback_days: int = inc.DEFAULT_LOOKBACK_DAYS, run_id: str | None = None,
+                 loaded_at=None) -> MergeRun:
+    """:func:`merge_increment` over already flattened well-formed quotes."""
     cutoff = fixed_cutoff(spark, staged_path, lookback_days, run_id)
-    recent = inc.incremental_filter(payloads.well_formed_quotes(landed), cutoff)
+    recent = inc.incremental_filter(well_formed, cutoff)
     updates = staging.stage_rates(recent, loaded_at=loaded_at)
     months = upsert_rows(spark, updates, staged_path)
     return MergeRun(cutoff, months)
