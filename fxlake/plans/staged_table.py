@@ -33,12 +33,13 @@ def rebuild_from_quotes(spark: SparkSession, well_formed: DataFrame, staged_path
     write_staged(staging.stage_rates(well_formed, loaded_at=loaded_at), staged_path, replace_all=True)
 
 
-def write_months(spark: SparkSession, rows: DataFrame, staged_path: str) -> list[str]:
+def write_months(spark: SparkSession, rows: DataFrame, staged_path: str, months: list[str] | None = None) -> list[str]:
     """Replace the month partitions present in ``rows``; other months stay.
-    Returns the rewritten months."""
+    Returns the rewritten months (pass them when already known)."""
     checkpoint_dir(spark)
     frozen = with_month(rows).checkpoint()
-    months = sorted(r[0] for r in frozen.select(PARTITION).distinct().collect())
+    if months is None:
+        months = sorted(r[0] for r in frozen.select(PARTITION).distinct().collect())
     if months:
         (frozen.repartition(PARTITION).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(staged_path))
@@ -50,10 +51,12 @@ def upsert_rows(spark: SparkSession, updates: DataFrame, staged_path: str) -> li
     months that hold updated keys."""
     checkpoint_dir(spark)
     updates = with_month(updates).checkpoint()
-    months = [r[0] for r in updates.select(PARTITION).distinct().collect()]
+    months = sorted(r[0] for r in updates.select(PARTITION).distinct().collect())
+    if not months:
+        return []
     target = existing_staged(spark, staged_path).where(F.col(PARTITION).isin(months))
     merged = inc.upsert(target, updates.select(*target.columns))
-    return write_months(spark, merged.drop(PARTITION), staged_path)
+    return write_months(spark, merged.drop(PARTITION), staged_path, months)
 
 
 def existing_staged(spark: SparkSession, staged_path: str) -> DataFrame:

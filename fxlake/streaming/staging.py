@@ -104,12 +104,18 @@ class StagingBatch:
         spark = batch.sparkSession
         checkpoint_dir(spark)
         wf = (well_formed_quotes(batch).withColumn("landed_date", F.to_date("landed_at"))
-              .select(*QUOTE_KEY, "rate", "api_ts", "payload_id", "landed_at", "landed_date")
+              .withColumn(PARTITION, F.date_format("end_date", "yyyy-MM"))
+              .select(*QUOTE_KEY, "rate", "api_ts", "payload_id", "landed_at", "landed_date", PARTITION)
               .checkpoint())
-        day_max = {r["landed_date"]: r["m"] for r in
-                   wf.groupBy("landed_date").agg(F.max("end_date").alias("m")).limit(MAX_DAYS_PER_BATCH + 1).collect()}
-        if not day_max:
+        # Greatest quote date per (landing day, month): gives each day's high-water
+        # mark and, once cutoffs are known, the months this batch touches.
+        # One row per (landing day, quote month) of this batch: bounded by the calendar.
+        stats = wf.groupBy("landed_date", PARTITION).agg(F.max("end_date").alias("m")).collect()
+        if not stats:
             return
+        day_max: dict = {}
+        for r in stats:
+            day_max[r["landed_date"]] = max(day_max.get(r["landed_date"], r["m"]), r["m"])
         if len(day_max) > MAX_DAYS_PER_BATCH:
             raise ValueError("too many landing days in one micro-batch; lower maxFilesPerTrigger")
         prior = self._prior_days(spark, batch_id)
@@ -125,12 +131,13 @@ class StagingBatch:
             log.append((day, cutoff, known_max[day], batch_id))
         (spark.createDataFrame(log, DAY_LOG_SCHEMA).coalesce(1).write.mode("overwrite")
          .parquet(f"{self.days_path}/batch_id={batch_id}"))
-        cutoff_of = F.create_map(*[x for day, cutoff, _, _ in log for x in (F.lit(day), F.lit(cutoff))])
-        kept = (wf.where(F.col("end_date") >= F.element_at(cutoff_of, F.col("landed_date")))
-                .withColumn(PARTITION, F.date_format("end_date", "yyyy-MM")).drop("landed_date"))
-        months = [r[0] for r in kept.select(PARTITION).distinct().collect()]
+        cutoffs = {day: cutoff for day, cutoff, _, _ in log}
+        months = sorted({r[PARTITION] for r in stats if r["m"] >= cutoffs[r["landed_date"]]})
         if not months:
             return
+        cutoff_of = F.create_map(*[x for day, cutoff in cutoffs.items() for x in (F.lit(day), F.lit(cutoff))])
+        kept = (wf.where(F.col("end_date") >= F.element_at(cutoff_of, F.col("landed_date")))
+                .drop("landed_date"))
         both = self._read_long(spark, months).unionByName(kept)
         folded = (both.groupBy(*QUOTE_KEY).agg(F.max(_rank()).alias("w"))
                   .select(*QUOTE_KEY, "w.rate", "w.api_ts", "w.payload_id", "w.landed_at"))
