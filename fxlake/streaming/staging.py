@@ -44,6 +44,8 @@ LONG_SCHEMA = ("base_currency STRING, end_date DATE, target_currency STRING, rat
                "payload_id STRING, landed_at TIMESTAMP, month STRING")
 # Bound on distinct landing days in one micro-batch, so the day-to-cutoff map stays small.
 MAX_DAYS_PER_BATCH = 100_000
+# Largest day-to-cutoff table that is broadcast; a larger one is shuffle-joined.
+MAX_BROADCAST_DAYS = 1_000_000
 
 
 def _rank():
@@ -58,10 +60,12 @@ def stage_by_landing_days(payloads: DataFrame, lookback_days: int = DEFAULT_LOOK
     wf = well_formed_quotes(payloads).withColumn("landed_date", F.to_date("landed_at"))
     days = wf.groupBy("landed_date").agg(F.max("end_date").alias("day_max"))
     before = Window.orderBy("landed_date").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per landing day: bounded by the calendar, so the window and the broadcast stay small.
+    # One row per landing day: bounded by the calendar, so the window stays small.
     cutoffs = days.select("landed_date", F.date_sub(F.coalesce(F.max("day_max").over(before), F.lit(EMPTY_TARGET_MARK)),
                                                     lookback_days).alias("cutoff"))
-    kept = wf.join(F.broadcast(cutoffs), "landed_date").where(F.col("end_date") >= F.col("cutoff"))
+    small = cutoffs.limit(MAX_BROADCAST_DAYS + 1).count() <= MAX_BROADCAST_DAYS
+    kept = (wf.join(F.broadcast(cutoffs) if small else cutoffs, "landed_date")
+            .where(F.col("end_date") >= F.col("cutoff")))
     return _pivot(kept, targets, loaded_at)
 
 
