@@ -89,6 +89,9 @@ def run_event_routing(events: DataFrame, project: str, environment: str, keep: t
                          "end_time", route(F.col("status")).alias("route"), *keep)
 
 
+normalize_events = run_event_routing
+
+
 def deduplicated_run_events(events: DataFrame) -> DataFrame:
     """One row per event id: the first delivery's text and time, and the delivery count."""
     first = F.min(F.struct("received_at", "event")).alias("first")

@@ -27,14 +27,26 @@ def revision_rank(ts: str = "api_ts", tie: str = "payload_id", value: str = "rat
     )
 
 
+def latest_per_key(rows: DataFrame, keys, order: Column, carry=()) -> DataFrame:
+    """Top-1 row per key: the row whose ``order`` struct is greatest.
+
+    ``order`` is a struct compared field by field (put a NULL-flag field first
+    where NULL must rank lowest); ``carry`` names extra columns to return from
+    the winning row.  Runs as one aggregation with map-side partial winners.
+    """
+    keys = list(keys)
+    fields = [f.name for f in rows.select(order.alias("o")).schema["o"].dataType.fields]
+    won = rows.groupBy(*keys).agg(F.max(F.struct(order.alias("o"), *[F.col(c) for c in carry])).alias("w"))
+    return won.select(*keys, *[F.col(f"w.o.{f}").alias(f) for f in fields], *[F.col(f"w.{c}").alias(c) for c in carry])
+
+
 def latest_quotes(well_formed: DataFrame) -> DataFrame:
     """The winning revision per (base_currency, end_date, target_currency).
 
     Columns: base_currency, end_date, target_currency, rate, api_ts, payload_id.
     """
-    won = well_formed.groupBy(*QUOTE_KEY).agg(F.max(revision_rank()).alias("w"))
-    return won.select(*QUOTE_KEY, F.col("w.rate").alias("rate"), F.col("w.api_ts").alias("api_ts"),
-                      F.col("w.payload_id").alias("payload_id"))
+    won = latest_per_key(well_formed, QUOTE_KEY, revision_rank())
+    return won.select(*QUOTE_KEY, "rate", "api_ts", "payload_id")
 
 
 def quote_revision_stats(well_formed: DataFrame) -> DataFrame:

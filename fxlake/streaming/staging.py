@@ -172,4 +172,6 @@ def start_stage_stream(spark: SparkSession, source: str, staged_path: str, state
             .start())
 
 
-__all__ = ["stage_by_landing_days", "StagingBatch", "start_stage_stream", "write_months"]
+stream_stage = start_stage_stream
+
+__all__ = ["stage_by_landing_days", "StagingBatch", "start_stage_stream", "stream_stage", "write_months"]
