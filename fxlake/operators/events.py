@@ -101,7 +101,7 @@ def deduplicated_run_events(events: DataFrame) -> DataFrame:
                     F.col("first.received_at").alias("first_received_at"), "deliveries"))
 
 
-# Reference SQL (DuckDB dialect) for deduplicated deliveries; among deliveries
+# Expected-result SQL (DuckDB dialect) for deduplicated deliveries; among deliveries
 # sharing the first arrival time the smallest event text is kept, as the operator does.
 DEDUPLICATED_RUN_EVENTS_SQL = """
 SELECT event_id, first(event ORDER BY received_at, event) AS event, min(received_at) AS first_received_at,

@@ -142,7 +142,7 @@ def event_poll_reconciliation(routed: DataFrame, outcomes: DataFrame) -> DataFra
                          F.coalesce(agrees, F.lit(False)).alias("agrees"))
 
 
-# Reference SQL (DuckDB dialect, tables as views) for the poll-decided outcomes with
+# Expected-result SQL (DuckDB dialect, tables as views) for the poll-decided outcomes with
 # max_attempts = 150, used by the tests to check the DataFrame operators.
 _DECIDED_RUNS_CTE = """
 WITH ranked AS (

@@ -1,4 +1,4 @@
-"""The DataFrame operators against reference SQL run in DuckDB over the same tables."""
+"""The DataFrame operators against expected-result SQL run in DuckDB over the same tables."""
 
 import datetime as dt
 import math
@@ -42,7 +42,7 @@ def _duck(folder, sql):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_operator_matches_reference_sql(spark, data_dir, name, scale):
+def test_operator_matches_expected_sql(spark, data_dir, name, scale):
     folder = str(data_dir / scale)
     sql, build = CASES[name]
     cols, expected = _duck(folder, sql)
