@@ -13,7 +13,7 @@ from fxlake.session import configure, work_path
 from fxlake.sources import tables
 from fxlake.sources.staged import read_staged, write_staged
 
-# Reference date of the marts and reports.
+# As-of date of the marts and reports.
 AS_OF = dt.date(2025, 12, 31)
 
 
