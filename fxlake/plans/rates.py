@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fxlake.operators import marts, payloads, quality, revisions, staging
 from fxlake.session import configure, work_path
