@@ -139,8 +139,9 @@ QUOTE_COLUMNS = ["payload_id", "landed_at", "date_key", "quote_key", "end_date",
                  "target_currency", "rate", "api_ts"]
 
 
-def _flatten(headers: DataFrame, default_base: str = DEFAULT_BASE) -> DataFrame:
-    """Both flattens, typing and pair normalization, keeping the raw value."""
+def flatten_headers(headers: DataFrame, default_base: str = DEFAULT_BASE) -> DataFrame:
+    """Quote rows of parsed payload headers: both flattens, typing and pair
+    normalization, keeping the raw ``quote_value``."""
     base = headers.select("payload_id", "landed_at", "base_currency", "api_ts", "quotes")
     pairs = normalize_pairs(flatten_quotes(flatten_dates(base)), default_base)
     return cast_quotes(pairs).select(*QUOTE_COLUMNS, "quote_value")
@@ -152,7 +153,7 @@ def quote_rows(payloads: DataFrame, default_base: str = DEFAULT_BASE, keep_value
     A NULL base defaults to ``default_base``; one leading base code is removed
     from the uppercased pair key.  ``keep_value`` keeps the raw VARIANT value.
     """
-    flat = _flatten(payload_headers(payloads), default_base)
+    flat = flatten_headers(payload_headers(payloads), default_base)
     return flat if keep_value else flat.drop("quote_value")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fxlake.operators import analytics as an
 from fxlake.operators import payloads, revisions, staging
 from fxlake.plans.rates import AS_OF
-from fxlake.session import configure
+from fxlake.session import configure, reuse
 from fxlake.sources import tables
 
 
@@ -62,7 +62,7 @@ def monthly_rate_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_rate_consistency(spark: SparkSession, folder: str) -> DataFrame:
-    return an.cross_rate_consistency(_latest(spark, folder))
+    return an.cross_rate_consistency(reuse(_latest(spark, folder)))
 
 
 def currency_reachability(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +77,7 @@ def implied_cross_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_forecast_next_day(spark: SparkSession, folder: str) -> DataFrame:
     from fxlake.operators.models import rate_forecast_next_day as forecast
-    return forecast(_latest(spark, folder))
+    return forecast(reuse(_latest(spark, folder)))
 
 
 # Quotes before this date train the anomaly model; later ones are scored.
@@ -86,5 +86,5 @@ ANOMALY_TRAIN_END = "2025-07-01"
 
 def rate_anomaly_model(spark: SparkSession, folder: str, train_end: str = ANOMALY_TRAIN_END) -> DataFrame:
     from fxlake.operators.models import fit_return_model, score_anomalies
-    latest = _latest(spark, folder)
+    latest = reuse(_latest(spark, folder))
     return score_anomalies(latest, fit_return_model(latest, train_end), train_end)

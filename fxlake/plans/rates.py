@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fxlake.operators import marts, payloads, quality, revisions, staging
-from fxlake.session import configure, work_path
+from fxlake.session import configure, reuse, work_path
 from fxlake.sources import tables
 from fxlake.sources.staged import read_staged, write_staged
 
@@ -85,13 +85,13 @@ def rate_summary(spark: SparkSession, folder: str, as_of=AS_OF, days: int = 365)
 
 
 def not_null_report(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    staged = _staged(spark, folder)
+    staged = reuse(_staged(spark, folder))
     return quality.not_null_report(staged, marts.rate_trend(staged, as_of, 90),
                                    marts.rate_summary(staged, as_of, 365))
 
 
 def dashboard_datasets(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    staged = _staged(spark, folder)
+    staged = reuse(_staged(spark, folder))
     return marts.dashboard_datasets(marts.rate_trend(staged, as_of, 90), marts.rate_summary(staged, as_of, 365))
 
 
@@ -110,8 +110,9 @@ def timestamp_format_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def base_currency_profile(spark: SparkSession, folder: str) -> DataFrame:
     from fxlake.operators.profiles import base_currency_profile as profile
-    raw = _payloads(spark, folder)
-    return profile(payloads.payload_documents(raw), payloads.quote_rows(raw))
+    headers = reuse(payloads.payload_headers(_payloads(spark, folder)).drop("doc"))
+    documents = headers.select("payload_id", "landed_at", "base_currency")
+    return profile(documents, payloads.flatten_headers(headers).drop("quote_value"))
 
 
 def heavy_hitter_bases(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fxlake.operators import incremental as inc
 from fxlake.operators import marts, payloads, quality, staging
-from fxlake.session import checkpoint_dir, configure
+from fxlake.session import checkpoint_dir, configure, reuse
 from fxlake.sources import tables
 from fxlake.sources.staged import PARTITION, read_staged, with_month, write_staged
 
@@ -37,7 +37,7 @@ def write_months(spark: SparkSession, rows: DataFrame, staged_path: str, months:
     """Replace the month partitions present in ``rows``; other months stay.
     Returns the rewritten months (pass them when already known)."""
     checkpoint_dir(spark)
-    frozen = with_month(rows).checkpoint()
+    frozen = reuse(with_month(rows))
     if months is None:
         months = sorted(r[0] for r in frozen.select(PARTITION).distinct().collect())
     if months:
@@ -50,7 +50,7 @@ def upsert_rows(spark: SparkSession, updates: DataFrame, staged_path: str) -> li
     """Upsert staged rows on (base_currency, end_date), rewriting only the
     months that hold updated keys."""
     checkpoint_dir(spark)
-    updates = with_month(updates).checkpoint()
+    updates = reuse(with_month(updates))
     months = sorted(r[0] for r in updates.select(PARTITION).distinct().collect())
     if not months:
         return []

@@ -120,3 +120,23 @@ def ship_package(spark: SparkSession) -> None:
             zf.write(path, path.relative_to(package.parent).as_posix())
     sc.addPyFile(str(archive))
     _SHIPPED.add(key)
+
+
+def reuse(df):
+    """Materialize a frame as a reliable checkpoint in the shared checkpoint
+    folder: several branches of a job then read it without repeating its
+    upstream work (payload parsing, revision choice), and its lineage is cut,
+    so a lost executor does not replay it.
+
+    ``checkpoint()`` alone computes its input twice (once to count, once to
+    write); the input is persisted for the duration of the checkpoint so it
+    is computed once, then released.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -35,7 +35,7 @@ from fxlake.operators.payloads import well_formed_quotes
 from fxlake.operators.revisions import QUOTE_KEY
 from fxlake.operators.staging import DEFAULT_TARGETS, period_columns, rate_column
 from fxlake.plans.staged_table import upsert_rows, write_months
-from fxlake.session import checkpoint_dir
+from fxlake.session import checkpoint_dir, reuse
 from fxlake.sources.staged import PARTITION
 from fxlake.streaming.sources import payload_stream
 
@@ -107,10 +107,9 @@ class StagingBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         checkpoint_dir(spark)
-        wf = (well_formed_quotes(batch).withColumn("landed_date", F.to_date("landed_at"))
-              .withColumn(PARTITION, F.date_format("end_date", "yyyy-MM"))
-              .select(*QUOTE_KEY, "rate", "api_ts", "payload_id", "landed_at", "landed_date", PARTITION)
-              .checkpoint())
+        wf = reuse(well_formed_quotes(batch).withColumn("landed_date", F.to_date("landed_at"))
+                   .withColumn(PARTITION, F.date_format("end_date", "yyyy-MM"))
+                   .select(*QUOTE_KEY, "rate", "api_ts", "payload_id", "landed_at", "landed_date", PARTITION))
         # Greatest quote date per (landing day, month): gives each day's high-water
         # mark and, once cutoffs are known, the months this batch touches.
         # One row per (landing day, quote month) of this batch: bounded by the calendar.
@@ -154,7 +153,7 @@ class StagingBatch:
 def write_months_long(spark: SparkSession, long_rows: DataFrame, path: str) -> DataFrame:
     """Replace the months of the long table present in ``long_rows`` and
     return the written rows (checkpointed)."""
-    frozen = long_rows.withColumn(PARTITION, F.date_format("end_date", "yyyy-MM")).checkpoint()
+    frozen = reuse(long_rows.withColumn(PARTITION, F.date_format("end_date", "yyyy-MM")))
     (frozen.repartition(PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))
     return frozen
