@@ -92,3 +92,23 @@ def test_stage_stream_equals_day_by_day_merge(spark, small, scratch):
         update = staging.stage_rates(wf.where((F.col("day") <= F.lit(day)) & (F.col("end_date") >= F.lit(cutoff))))
         table.update({(r[0], r[1]): tuple(r) for r in update.select(*cols).collect()})
     assert streamed == sorted(table.values())
+
+
+def test_hourly_status_counts_rows_up_to_a_day_late(spark, scratch):
+    t0 = dt.datetime(2025, 1, 1, 10, 0)
+    # Made-up notifications for the test; the second file carries late rows.
+    event = '{"GlueJob":"a","Status":"%s"}'
+    schema = "event_id bigint, event string, received_at timestamp"
+    first = spark.createDataFrame([(1, event % "SUCCEEDED", t0 + dt.timedelta(hours=20)),
+                                   (2, event % "FAILED", t0 + dt.timedelta(hours=20, minutes=5))], schema)
+    late = spark.createDataFrame([(3, event % "SUCCEEDED", t0 + dt.timedelta(hours=1)),
+                                  (4, event % "succeeded", t0 + dt.timedelta(hours=1, minutes=30))], schema)
+    source, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    first.coalesce(1).write.parquet(f"{source}/a=1")
+    sev.start_hourly_status(spark, source, out, ckpt, "fx", "dev").awaitTermination()
+    late.coalesce(1).write.parquet(f"{source}/a=2")
+    sev.start_hourly_status(spark, source, out, ckpt, "fx", "dev").awaitTermination()
+    got = {(r.window_start, r.status_key): r.events for r in sev.read_hourly_status(spark, out).collect()}
+    assert got[(t0 + dt.timedelta(hours=1), "SUCCEEDED")] == 2
+    assert got[(t0 + dt.timedelta(hours=20), "SUCCEEDED")] == 1
+    assert got[(t0 + dt.timedelta(hours=20), "FAILED")] == 1
