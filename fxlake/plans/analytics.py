@@ -22,60 +22,74 @@ def _staged(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_rate_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of every latest rate against the previous quoted date of its pair."""
     return an.daily_rate_changes(_latest(spark, folder))
 
 
 def rate_jump_alerts(spark: SparkSession, folder: str, threshold: float = 0.05) -> DataFrame:
+    """Latest rates that are not positive or jump more than the threshold day over day."""
     return an.rate_jump_alerts(an.daily_rate_changes(_latest(spark, folder)), threshold)
 
 
 def rolling_rate_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-day trailing count, mean, deviation, lowest and highest rate per pair and date."""
     return an.rolling_rate_stats(_latest(spark, folder))
 
 
 def rate_volatility_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly spread of daily log returns per pair."""
     return an.rate_volatility_monthly(_latest(spark, folder))
 
 
 def top_movers(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """The ten pairs whose rate moved most over the last 30 days."""
     return an.top_movers(_latest(spark, folder), as_of)
 
 
 def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates missing from each base's staged series between its first and last date."""
     return an.coverage_gaps(_staged(spark, folder))
 
 
 def gap_backfill_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive missing dates per base, as backfill ranges."""
     return an.gap_backfill_requests(_staged(spark, folder))
 
 
 def filled_daily_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """A gap-free daily series per base with the last known rates carried forward."""
     return an.filled_daily_rates(_staged(spark, folder))
 
 
 def stale_rate_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of three or more consecutive days on which a pair's rate did not change."""
     return an.stale_rate_runs(_latest(spark, folder))
 
 
 def monthly_rate_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Average rates per base and month, per base, and overall."""
     return an.monthly_rate_rollup(_staged(spark, folder))
 
 
 def cross_rate_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Quoted cross rates against the rates implied through a common base."""
     return an.cross_rate_consistency(reuse(_latest(spark, folder)))
 
 
 def currency_reachability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date, which currencies convert into which through quoted pairs, in how few hops."""
     from fxlake.operators.graph import currency_reachability as reach
     return reach(_latest(spark, folder))
 
 
 def implied_cross_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """A chained conversion rate for every connected currency pair and date."""
     from fxlake.operators.graph import implied_cross_rates as chain
     return chain(_latest(spark, folder))
 
 
 def rate_forecast_next_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-day rate forecast per pair from its recent daily returns."""
     from fxlake.operators.models import rate_forecast_next_day as forecast
     return forecast(reuse(_latest(spark, folder)))
 
@@ -85,6 +99,7 @@ ANOMALY_TRAIN_END = "2025-07-01"
 
 
 def rate_anomaly_model(spark: SparkSession, folder: str, train_end: str = ANOMALY_TRAIN_END) -> DataFrame:
+    """Quotes scored against each pair's learned daily behaviour, with anomaly reasons."""
     from fxlake.operators.models import fit_return_model, score_anomalies
     latest = reuse(_latest(spark, folder))
     return score_anomalies(latest, fit_return_model(latest, train_end), train_end)

@@ -32,34 +32,42 @@ def _outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated, normalized ingest requests, with the first bad field of invalid ones."""
     return req.normalize_requests(_requests(spark, folder))
 
 
 def month_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """The month-aligned chunk plan of every valid request."""
     return req.month_chunks(req.normalize_requests(_requests(spark, folder)))
 
 
 def classify_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict and reason of every logged API call."""
     return resp.classify_responses(_responses(spark, folder))
 
 
 def chunk_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Final outcome of every logged chunk after its retries."""
     return _outcomes(spark, folder)
 
 
 def landing_paths(spark: SparkSession, folder: str, root: str = EXAMPLE_ROOT) -> DataFrame:
+    """Landing folder of every accepted chunk."""
     return resp.landing_paths(_outcomes(spark, folder), root)
 
 
 def ingest_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted, skipped and error chunks per request, and whether it passed."""
     return resp.ingest_status(_outcomes(spark, folder))
 
 
 def retry_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct API calls per attempt number, verdict and reason."""
     return resp.retry_profile(_responses(spark, folder))
 
 
 def request_chunk_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned chunks of each request with whether and how they were fetched."""
     planned = req.month_chunks(req.normalize_requests(_requests(spark, folder)))
     return resp.request_chunk_coverage(planned, _outcomes(spark, folder))
 
