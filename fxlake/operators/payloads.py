@@ -16,6 +16,9 @@ from fxlake.functions import (filter_once, json_kind, parse_api_timestamp, stric
                               variant_map, variant_number, variant_text)
 
 DEFAULT_BASE = "USD"
+# Payload fields holding {date: {pair: rate}}; ingest also accepts "rates", which
+# staging ignores unless it is added here.
+QUOTE_FIELDS = ("quotes",)
 
 
 def select_payload(payloads: DataFrame, text_col: str = "raw_data", value_col: str = "value") -> Column:
@@ -50,11 +53,12 @@ def parse_payloads(payloads: DataFrame, text_col: str = "raw_data") -> DataFrame
     return staged.drop("doc_kind") if has_value else staged
 
 
-def extract_header(parsed: DataFrame, default_base: str | None = None) -> DataFrame:
+def extract_header(parsed: DataFrame, default_base: str | None = None,
+                   quote_fields: tuple[str, ...] = QUOTE_FIELDS) -> DataFrame:
     """Header fields of object payloads, read as text: ``base_currency`` (upper
     of ``source``, else of ``base``), ``api_timestamp`` and its epoch-aware
-    ``api_ts``, plus ``quotes`` (VARIANT).  Header ``end_date`` and ``privacy``
-    are not carried."""
+    ``api_ts``, plus ``quotes`` (VARIANT): the first of ``quote_fields``
+    present.  Header ``end_date`` and ``privacy`` are not carried."""
     objects = filter_once(parsed, F.col("parse_state") == "object")
     doc = F.col("doc")
     base = F.upper(F.coalesce(variant_text(doc, "$.source"), variant_text(doc, "$.base")))
@@ -62,7 +66,7 @@ def extract_header(parsed: DataFrame, default_base: str | None = None) -> DataFr
         "payload_id", "landed_at", "doc",
         (base if default_base is None else F.coalesce(base, F.lit(default_base))).alias("base_currency"),
         variant_text(doc, "$.timestamp").alias("api_timestamp"),
-        F.try_variant_get(doc, "$.quotes", "variant").alias("quotes"),
+        F.coalesce(*[F.try_variant_get(doc, f"$.{name}", "variant") for name in quote_fields]).alias("quotes"),
     )
     return fields.select("payload_id", "landed_at", "doc", "base_currency", "api_timestamp",
                          parse_api_timestamp(F.col("api_timestamp")).alias("api_ts"), "quotes")
