@@ -106,21 +106,57 @@ def run_failure_reasons(outcomes: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("failures"), F.max("decided_at").alias("last_decided_at")))
 
 
-def consecutive_failures(outcomes: DataFrame, min_length: int = 2) -> DataFrame:
-    """Maximal streaks of consecutive FAILED runs per job (gaps and islands)."""
-    order = Window.partitionBy("job_name").orderBy("decided_at", "run_id")
-    by_kind = Window.partitionBy("job_name", "is_failed").orderBy("decided_at", "run_id")
-    marked = (outcomes
-              .withColumn("is_failed", F.col("outcome") == "FAILED")
-              .withColumn("island", F.row_number().over(order) - F.row_number().over(by_kind)))
-    streaks = (marked.where("is_failed")
-               .groupBy("job_name", "island")
-               .agg(F.min(F.struct("decided_at", "run_id")).alias("first"),
-                    F.max(F.struct("decided_at", "run_id")).alias("last"),
-                    F.count(F.lit(1)).alias("failures")))
+def consecutive_failures(outcomes: DataFrame, min_length: int = 2, bucket: str = "month") -> DataFrame:
+    """Maximal streaks of consecutive FAILED runs per job, in (decided_at, run_id) order.
+
+    Windows never span a whole job: runs are bucketed by ``bucket`` of
+    decided_at, streaks are found inside each (job, bucket), and streaks that
+    cross bucket edges are stitched with a window over (job, bucket) rows,
+    whose number is bounded by the calendar.
+    """
+    runs = outcomes.select("job_name", "run_id", "decided_at", (F.col("outcome") == "FAILED").alias("failed"),
+                           F.date_trunc(bucket, "decided_at").alias("bucket"))
+    in_bucket = Window.partitionBy("job_name", "bucket").orderBy("decided_at", "run_id")
+    by_kind = Window.partitionBy("job_name", "bucket", "failed").orderBy("decided_at", "run_id")
+    marked = (runs.withColumn("rn", F.row_number().over(in_bucket))
+              .withColumn("island", F.col("rn") - F.row_number().over(by_kind))
+              .withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("job_name", "bucket"))))
+    segments = (marked.where("failed").groupBy("job_name", "bucket", "island")
+                .agg(F.min(F.struct("decided_at", "run_id")).alias("first"),
+                     F.max(F.struct("decided_at", "run_id")).alias("last"),
+                     F.count(F.lit(1)).alias("failures"), F.min("rn").alias("first_rn"),
+                     F.max("rn").alias("last_rn"), F.max("size").alias("size"))
+                .withColumn("at_start", F.col("first_rn") == 1)
+                .withColumn("at_end", F.col("last_rn") == F.col("size")))
+    edges = segments.groupBy("job_name", "bucket").agg(
+        F.max(F.col("at_start").cast("int")).alias("has_start"),
+        F.max(F.col("at_end").cast("int")).alias("has_end"),
+        F.max((F.col("at_start") & F.col("at_end")).cast("int")).alias("all_failed"))
+    buckets = (runs.select("job_name", "bucket").distinct()
+               .join(edges, ["job_name", "bucket"], "left").fillna(0, ["has_start", "has_end", "all_failed"]))
+    # A streak crossing an edge continues from the previous bucket's end segment
+    # into this bucket's start segment; it runs on only through an all-failed
+    # bucket.  Its key is the bucket where it began.
+    order = Window.partitionBy("job_name").orderBy("bucket")
+    linked = (buckets.withColumn("idx", F.row_number().over(order))
+              .withColumn("link", F.coalesce((F.col("has_start") == 1) & (F.lag("has_end").over(order) == 1),
+                                             F.lit(False)))
+              .withColumn("link_next", F.coalesce(F.lead("link").over(order), F.lit(False)))
+              .withColumn("origin", F.max(F.when(~(F.col("link") & (F.col("all_failed") == 1)), F.col("idx")))
+                          .over(order.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("start_key", F.lag("origin").over(order)))
+    keyed = (segments.join(linked.select("job_name", "bucket", "link", "link_next", "origin", "start_key"),
+                           ["job_name", "bucket"])
+             .withColumn("chain_key", F.when(F.col("at_start") & F.col("link"), F.col("start_key"))
+                         .when(F.col("at_end") & F.col("link_next"), F.col("origin")))
+             .withColumn("group", F.coalesce(F.col("chain_key").cast("string"),
+                                             F.concat_ws("/", F.col("bucket").cast("string"),
+                                                         F.col("island").cast("string")))))
+    streaks = keyed.groupBy("job_name", "group").agg(F.sum("failures").alias("failures"),
+                                                     F.min("first").alias("first"), F.max("last").alias("last"))
     return (streaks.where(F.col("failures") >= min_length)
             .select("job_name", F.col("first.run_id").alias("first_run_id"), F.col("last.run_id").alias("last_run_id"),
-                    "failures", F.col("first.decided_at").alias("streak_start"),
+                    F.col("failures").cast("bigint").alias("failures"), F.col("first.decided_at").alias("streak_start"),
                     F.col("last.decided_at").alias("streak_end")))
 
 
