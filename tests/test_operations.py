@@ -98,3 +98,27 @@ def test_consecutive_failures_and_reasons(spark):
     durations = pl.job_run_durations(outcomes).first()
     assert (durations.runs, durations.succeeded, durations.failed) == (8, 2, 6)
     assert durations.max_duration_s == 420.0
+
+
+def test_streaks_cross_bucket_edges_like_a_brute_force(spark):
+    import random
+    rnd = random.Random(4)
+    schema = ("run_id string, job_name string, outcome string, decided_poll bigint, decided_at timestamp, "
+              "started_on timestamp, completed_on timestamp, error_message string")
+    rows = [(f"{job}{i:04d}", job, "FAILED" if rnd.random() < (0.85 if (i // 40) % 2 else 0.3) else "SUCCEEDED",
+             1, T0 + dt.timedelta(hours=9 * i), None, None, None) for job in "ab" for i in range(300)]
+    expected = set()
+    for job in "ab":
+        streak = []
+        for r in sorted((r for r in rows if r[1] == job), key=lambda r: (r[4], r[0])) + [None]:
+            if r is not None and r[2] == "FAILED":
+                streak.append(r)
+                continue
+            if len(streak) >= 2:
+                expected.add((job, streak[0][0], streak[-1][0], len(streak)))
+            streak = []
+    outcomes = spark.createDataFrame(rows, schema)
+    for bucket in ("day", "month"):
+        got = {(r.job_name, r.first_run_id, r.last_run_id, r.failures)
+               for r in pl.consecutive_failures(outcomes, bucket=bucket).collect()}
+        assert got == expected
