@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fxlake.llm import packing, token_counts
-from fxlake.llm.text import documents, present
+from fxlake.llm import exact, language, mixing, packing, simhash, token_counts
+from fxlake.llm.text import WORD_PATTERN, documents, present
+from fxlake.session import reuse
 
 SEQUENCE_LENGTH = 2048
 
@@ -42,3 +43,52 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     """``packed_documents`` for a given corpus."""
     pieces = packing.token_pieces(docs, vocabulary("byte_bpe_50k.tiktoken", tokenizer_dir), SEQUENCE_LENGTH)
     return packing.pack(pieces, SEQUENCE_LENGTH)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of every document: doc_id, held_out, lang_pred, score."""
+    return identify_languages(documents(spark, folder)).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def identify_languages(docs: DataFrame) -> DataFrame:
+    """Add held_out, lang_pred and score to a corpus.  A third of the documents,
+    by a checksum of doc_id, is held out: their labels are never learned from."""
+    docs = docs.withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False)))
+    known = language.fit(docs.filter(~F.col("held_out")))
+    return language.with_language(docs, known)
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents with equal texts and say which one of each group stays."""
+    return exact.find_copies(documents(spark, folder))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose SimHash fingerprints of three-word shingles are
+    linked by at most two differing bits: doc_id, fingerprint (hexadecimal)
+    and component_id."""
+    return simhash.group_near_copies(documents(spark, folder)).withColumn(
+        "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mixture of all sources takes of each document: doc_id,
+    size, source_size, target and taken."""
+    sized = reuse(documents(spark, folder).select("doc_id", "source", word_count().alias("size")))
+    return mix_sources(sized).select("doc_id", "size", "source_size", "target",
+                                     (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def word_count() -> Column:
+    return F.regexp_count(present(F.col("text")), F.lit(WORD_PATTERN)).cast("long")
+
+
+def mix_sources(docs: DataFrame) -> DataFrame:
+    """Mix a corpus with columns doc_id, source and size: sources in the order
+    of their names, null last, weigh 5, 2 and 1 in turn; none repeats more than
+    three times."""
+    by_name = Window.orderBy(F.asc_nulls_last("source"))  # over one row for each source
+    turn = (F.row_number().over(by_name) - 1) % 3
+    weights = docs.select("source").distinct().select(
+        "source", F.when(turn == 0, 5.0).when(turn == 1, 2.0).otherwise(1.0).alias("weight"))
+    return mixing.mix(docs, weights)
