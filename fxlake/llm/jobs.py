@@ -12,9 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fxlake.llm import exact, language, mixing, packing, simhash, token_counts
+from fxlake.llm import chat, exact, language, mixing, packing, passages, simhash, token_counts
 from fxlake.llm.text import WORD_PATTERN, documents, present
 from fxlake.session import reuse
+from fxlake.sources.tables import read_table
 
 SEQUENCE_LENGTH = 2048
 
@@ -92,3 +93,15 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     weights = docs.select("source").distinct().select(
         "source", F.when(turn == 0, 5.0).when(turn == 1, 2.0).otherwise(1.0).alias("weight"))
     return mixing.mix(docs, weights)
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation from the point of view of each of its participants."""
+    return chat.rotate_perspectives(read_table(spark, folder, "conversations"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of 35 words or more that occur more than once: doc_id,
+    n_words, n_removed and kept_sha256 (of the words left, joined by spaces)."""
+    return passages.remove_repeats(documents(spark, folder), window=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

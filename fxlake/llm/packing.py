@@ -95,10 +95,9 @@ def token_pieces(docs: DataFrame, rank_path: str, capacity: int, end_id: int = 0
                     rows.append((doc, piece, start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
             yield pd.DataFrame(rows, columns=["key", "piece", "start", "length", "ids_crc32"])
 
-    source = docs.select(F.col(key).alias("key"), present(F.col(text)).alias("content"))
-    kind = source.schema["key"].dataType.simpleString()
-    return source.mapInPandas(
-        cut, f"key {kind}, piece int, start long, length long, ids_crc32 long").withColumnRenamed("key", key)
+    source = docs.select(F.col(key).cast("string").alias("key"), present(F.col(text)).alias("content"))
+    return source.mapInPandas(cut, "key string, piece int, start long, length long, ids_crc32 long").select(
+        F.col("key").cast(docs.schema[key].dataType).alias(key), "piece", "start", "length", "ids_crc32")
 
 
 def best_fit(bins: list[list[int]], loose: list[int], lengths: list[int], capacity: int) -> None:
