@@ -22,11 +22,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.llm.text import present
-from fxlake.session import reuse, ship_package
+from fxlake.llm.text import present, stored
+from fxlake.session import ship_package
 
 PHRASE = 10  # words of an anchor, where windows are long enough
 CACHED_WORDS = 400_000
@@ -100,73 +100,87 @@ def stretches(words: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     return phrases[at], first, last, whole
 
 
-def _digest(text: Column) -> Column:
-    return F.xxhash64(text)
+def packed_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """place, a hash of key and text that names a row (rows equal in both are
+    alike), the key, and the compressed text, which is shuffled more than once."""
+    from zstandard import ZstdCompressor
 
+    @F.pandas_udf("binary")
+    def pack(texts: pd.Series) -> pd.Series:
+        compress = ZstdCompressor().compress
+        return texts.map(lambda t: compress(t.encode("utf-8", "surrogatepass")))
 
-def repeated_spans(docs: DataFrame, window: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    content = present(F.col(text))
+    return docs.select(F.xxhash64(F.col(key), content).alias("place"), F.col(key).cast("string").alias("key"),
+                       pack(content).alias("packed"))
+
+
+def unpacked(packed: pd.Series) -> Iterator[str]:
+    from zstandard import ZstdDecompressor
+
+    decompress = ZstdDecompressor().decompress
+    return (decompress(p).decode("utf-8", "surrogatepass") for p in packed)
+
+
+def repeated_spans(docs: DataFrame, texts: DataFrame, window: int, key: str = "doc_id",
+                   text: str = "text") -> DataFrame:
     """Spans of words covered by windows that also start anywhere else, be it in
-    the same document.
+    the same document.  ``texts`` are the ``packed_texts`` of ``docs``.
 
-    Returns id (the key as text), digest (a hash of the text, which tells rows with the
-    same key apart) and spans, an array of (start, stop) in words, stop
-    exclusive; spans may overlap.  Documents without repeats are left out.
+    Returns place and spans, an array of (start, stop) in words, stop exclusive;
+    spans may overlap.  Documents without repeats are left out.
     """
-    ship_package(docs.sparkSession)
-    texts = docs.select(F.col(key).cast("string").alias("id"), _digest(present(F.col(text))).alias("digest"),
-                        present(F.col(text)).alias("content"))
+    content = present(F.col(text))
 
     def branches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
-            rows, found = [], []
-            for row, content in enumerate(batch["content"]):
-                words = known.of_text(content)
+            found = []
+            for place, whole_text in batch.itertuples(index=False):
+                words = known.of_text(whole_text)
                 if len(words) >= window:
-                    found.append(stretches(words, window))
-                    rows.append(np.full(len(found[-1][0]), row))
+                    anchor, first, last, whole = stretches(words, window)
+                    found.append((np.full(len(anchor), place), anchor.view(np.int64), first, last,
+                                  whole.view(np.int64)))
             if found:
-                anchor, first, last, whole = map(np.concatenate, zip(*found, strict=True))
-                of = np.concatenate(rows)
-                yield pd.DataFrame({"id": batch["id"].to_numpy()[of], "digest": batch["digest"].to_numpy()[of],
-                                    "anchor": anchor.view(np.int64), "first": first, "last": last,
-                                    "whole": whole.view(np.int64)})
-
-    suffixes = texts.mapInPandas(
-        branches, "id string, digest long, anchor long, first int, last int, whole long")
-    shared = reuse(suffixes.groupBy("anchor").count().filter("count > 1").select("anchor"))
-    open_suffixes = reuse(suffixes.join(shared, "anchor"))
-    place = F.struct("id", "digest", "first", "last")
-    nodes = reuse(open_suffixes.groupBy("anchor", "whole").agg(F.count("*").alias("suffixes"),
-                                                               F.min(place).alias("place")))
-    again = reuse(nodes.filter("suffixes > 1").select("anchor", "whole"))
+                columns = map(np.concatenate, zip(*found, strict=True))
+                yield pd.DataFrame(dict(zip(("place", "anchor", "first", "last", "whole"), columns, strict=True)))
+
+    suffixes = stored(docs.select(F.xxhash64(F.col(key), content), content).mapInPandas(
+        branches, "place long, anchor long, first int, last int, whole long"), "suffixes")
+    shared = stored(suffixes.groupBy("anchor").count().filter("count > 1").select("anchor"), "shared-anchors")
+    open_suffixes = stored(suffixes.join(shared, "anchor"), "open-suffixes")
+    one = F.struct("place", "first", "last")
+    nodes = stored(open_suffixes.groupBy("anchor", "whole").agg(F.count("*").alias("suffixes"),
+                                                                F.min(one).alias("one")), "nodes")
+    again = nodes.filter("suffixes > 1").select("anchor", "whole")
     whole_spans = open_suffixes.join(again, ["anchor", "whole"]).select(
-        "id", "digest", "first", (F.col("last") + window).alias("stop"))
+        "place", "first", (F.col("last") + window).alias("stop"))
 
     # One place of each stretch is enough to compare it with the others.
-    parted = reuse(nodes.groupBy("anchor").count().filter("count > 1").select("anchor"))
-    compared = nodes.join(parted, "anchor").select("place.*", "anchor").groupBy("id", "digest").agg(
-        F.collect_list(F.struct("anchor", "first", "last")).alias("stretches"))
+    parted = stored(nodes.groupBy("anchor").count().filter("count > 1").select("anchor"), "parted-anchors")
+    compared = nodes.join(parted, "anchor").groupBy("one.place").agg(
+        F.collect_list(F.struct("anchor", "one.first", "one.last")).alias("stretches"))
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
-            for name, digest, content, wanted in batch.itertuples(index=False):
-                hashes = run_hashes(known.of_text(content), window).view(np.int64)
+            for place, whole_text, wanted in zip(batch["place"], unpacked(batch["packed"]), batch["stretches"],
+                                                 strict=True):
+                hashes = run_hashes(known.of_text(whole_text), window).view(np.int64)
                 anchor = np.array([s["anchor"] for s in wanted], dtype=np.int64)
                 first = np.array([s["first"] for s in wanted])
                 count = np.array([s["last"] for s in wanted]) + 1 - first
                 at = np.repeat(first - np.append(0, count.cumsum()[:-1]), count) + np.arange(count.sum())
-                yield pd.DataFrame({"id": name, "digest": digest, "anchor": np.repeat(anchor, count),
-                                    "first": at, "window": hashes[at]})
+                yield pd.DataFrame({"place": place, "anchor": np.repeat(anchor, count), "first": at,
+                                    "window": hashes[at]})
 
-    leaves = reuse(texts.join(compared, texts["id"].eqNullSafe(compared["id"]) & (
-        texts["digest"] == compared["digest"])).select(texts["id"], texts["digest"], "content", "stretches")
-        .mapInPandas(windows, "id string, digest long, anchor long, first int, window long"))
-    deep = reuse(leaves.groupBy("anchor", "window").count().filter("count > 1").select("anchor", "window"))
+    leaves = stored(texts.join(compared, "place").select("place", "packed", "stretches").mapInPandas(
+        windows, "place long, anchor long, first int, window long"), "leaves")
+    deep = stored(leaves.groupBy("anchor", "window").count().filter("count > 1").select("anchor", "window"), "deep")
     window_spans = leaves.join(deep, ["anchor", "window"]).select(
-        "id", "digest", "first", (F.col("first") + window).alias("stop"))
-    return whole_spans.union(window_spans).groupBy("id", "digest").agg(
+        "place", "first", (F.col("first") + window).alias("stop"))
+    return whole_spans.union(window_spans).groupBy("place").agg(
         F.collect_list(F.struct(F.col("first").alias("start"), "stop")).alias("spans"))
 
 
@@ -178,18 +192,16 @@ def remove_repeats(docs: DataFrame, window: int, key: str = "doc_id", text: str
     Returns one row per row of ``docs``: key, n_words, n_removed and kept_text,
     the words left, joined by one space.  A null text has no words.
     """
-    spans = repeated_spans(docs, window, key, text)
-    texts = docs.select(F.col(key).cast("string").alias("key"), _digest(present(F.col(text))).alias("text_digest"),
-                        present(F.col(text)).alias("content"))
-    joined = texts.join(spans, texts["key"].eqNullSafe(spans["id"]) & (texts["text_digest"] == spans["digest"]),
-                        "left").select("key", "content", "spans")
+    ship_package(docs.sparkSession)
+    texts = packed_texts(docs, key, text)
+    joined = texts.join(repeated_spans(docs, texts, window, key, text), "place", "left").select(
+        "key", "packed", "spans")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for name, content, repeats in batch.itertuples(index=False):
-                words = split_words(content)
-                kept = words
+            for name, content, repeats in zip(batch["key"], unpacked(batch["packed"]), batch["spans"], strict=True):
+                words = kept = split_words(content)
                 if repeats is not None:
                     edges = np.zeros(len(words) + 1, dtype=np.int64)
                     np.add.at(edges, [s["start"] for s in repeats], 1)

@@ -8,6 +8,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxlake.session import work_path
 from fxlake.sources.tables import read_table
 
 # A word is a run of characters other than space and the controls 9 to 13.
@@ -37,3 +38,12 @@ def lower_ascii(text: Column) -> Column:
 def lower_ascii_text(text: str) -> str:
     """``lower_ascii`` for a Python string."""
     return text.lower() if text.isascii() else text.translate(_UPPER_TO_LOWER)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame as Parquet in the shared work folder and read it back.  Like
+    a checkpoint this cuts lineage, but it takes a fraction of the space and
+    later steps read only the columns they need."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
