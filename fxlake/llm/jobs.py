@@ -8,11 +8,12 @@ variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fxlake.llm import chat, exact, language, mixing, packing, passages, simhash, token_counts
+from fxlake.llm import chat, exact, language, mixing, neighbours, packing, passages, personal_data, simhash, token_counts
 from fxlake.llm.text import WORD_PATTERN, documents, present
 from fxlake.session import reuse
 from fxlake.sources.tables import read_table
@@ -105,3 +106,34 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     n_words, n_removed and kept_sha256 (of the words left, joined by spaces)."""
     return passages.remove_repeats(documents(spark, folder), window=35).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one, by cosine:
+    query_id, rank, vec_id and score."""
+    return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold personal data: doc_id, the number of spans that the
+    patterns find of each kind, a checksum of those spans, and all spans as
+    ``kind:start:stop``, joined by commas in the order of kind and start."""
+    found = personal_data.find_personal_data(documents(spark, folder))
+    none = F.array().cast("array<struct<kind:string,start:int,stop:int>>")
+
+    def named(kind: str) -> Column:
+        return F.transform(kind, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"),
+                                                    s["stop"].alias("stop")))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def _is(kind: str) -> Callable[[Column], Column]:
+        return lambda s: s["kind"] == kind
+
+    kinds = personal_data.KINDS
+    everything = [F.array_sort(F.concat(none, named(kind), F.filter("added", _is(kind))))
+                  for kind in kinds]
+    return found.select("doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds],
+                        F.sha2(joined(F.concat(*map(named, kinds))), 256).alias("base_sha256"),
+                        joined(F.concat(*everything)).alias("spans"))
