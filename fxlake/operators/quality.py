@@ -37,7 +37,7 @@ def assert_checks_pass(report: DataFrame) -> None:
     """Fail the run when any check failed (reads only the failing rows); the
     exception carries the full report."""
     failing = [f"{r['model']}.{r['column_name']}={r['failures']}"
-               for r in report.where(~F.col("passed")).limit(100).collect()]
+               for r in report.where(~F.col("passed")).collect()]
     if failing:
         raise CheckFailed("not-null checks failed: " + ", ".join(failing), report)
 

@@ -79,11 +79,12 @@ def chunk_plan(start: Column, end: Column, max_days: Column) -> Column:
     def month_chunks(m: Column) -> Column:
         lo = F.greatest(start, m)
         hi = F.least(end, F.last_day(m))
+        days = F.least(max_days, F.datediff(hi, lo) + 1)  # a chunk never leaves the month
         return F.transform(
-            F.sequence(F.lit(0), F.datediff(hi, lo), max_days),
+            F.sequence(F.lit(0), F.datediff(hi, lo), days),
             lambda off: F.struct(
                 F.date_add(lo, off).alias("chunk_start"),
-                F.least(hi, F.date_add(lo, off + max_days - 1)).alias("chunk_end"),
+                F.least(hi, F.date_add(lo, off + days - 1)).alias("chunk_end"),
             ),
         )
 

@@ -60,14 +60,14 @@ def classify_responses(responses: DataFrame, keep: tuple[str, ...] = ()) -> Data
 def chunk_decisions(classified: DataFrame, attempts: int = DEFAULT_ATTEMPTS) -> DataFrame:
     """Per chunk: the deciding attempt (first accept or skip) as struct ``d``
     with the attempt's body and fetch time when those columns are present, and
-    the highest attempt seen."""
+    the highest attempt seen.  Attempts beyond ``attempts`` decide nothing, but
+    a chunk logged only by them still has a row."""
     extra = [c for c in ("fetched_at", "body") if c in classified.columns]
-    decides = F.col("verdict").isin("accept", "skip")
+    counts = F.col("attempt").between(1, attempts)
+    decides = counts & F.col("verdict").isin("accept", "skip")
     first = F.min(F.when(decides, F.struct("attempt", "verdict", *extra))).alias("d")
-    return (classified
-            .where(F.col("attempt").between(1, attempts))
-            .groupBy(*CHUNK_KEY)
-            .agg(first, F.max("attempt").alias("max_attempt")))
+    highest = F.coalesce(F.max(F.when(counts, F.col("attempt"))), F.least(F.max("attempt"), F.lit(attempts)))
+    return classified.groupBy(*CHUNK_KEY).agg(first, highest.alias("max_attempt"))
 
 
 def chunk_outcomes(classified: DataFrame, attempts: int = DEFAULT_ATTEMPTS) -> DataFrame:

@@ -10,6 +10,7 @@ which cuts their lineage from the files about to be replaced.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from fxlake.operators import incremental as inc
 from fxlake.operators import marts, payloads, quality, staging
 from fxlake.session import checkpoint_dir, configure, reuse
 from fxlake.sources import tables
-from fxlake.sources.staged import PARTITION, read_staged, with_month, write_staged
+from fxlake.sources.staged import PARTITION, if_exists, read_staged, with_month, write_staged
 
 
 def rebuild(spark: SparkSession, landed: DataFrame, staged_path: str, loaded_at=None) -> None:
@@ -41,7 +42,7 @@ def write_months(spark: SparkSession, rows: DataFrame, staged_path: str, months:
     if months is None:
         months = sorted(r[0] for r in frozen.select(PARTITION).distinct().collect())
     if months:
-        (frozen.repartition(PARTITION).write.mode("overwrite")
+        (frozen.hint("rebalance", PARTITION).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(staged_path))
     return months
 
@@ -61,13 +62,13 @@ def upsert_rows(spark: SparkSession, updates: DataFrame, staged_path: str) -> li
 
 def existing_staged(spark: SparkSession, staged_path: str) -> DataFrame:
     """The staged table with its month column; an empty table when none exists yet."""
-    try:
-        return read_staged(spark, staged_path, keep_month=True)
-    except Exception:
-        cols = staging.staged_columns() + [PARTITION]
-        schema = ("start_date DATE, end_date DATE, base_currency STRING, eur_rate DOUBLE, gbp_rate DOUBLE, "
-                  "inr_rate DOUBLE, loaded_at TIMESTAMP, month STRING")
-        return spark.createDataFrame([], schema).select(*cols)
+    stored = if_exists(lambda: read_staged(spark, staged_path, keep_month=True))
+    if stored is not None:
+        return stored
+    cols = staging.staged_columns() + [PARTITION]
+    schema = ("start_date DATE, end_date DATE, base_currency STRING, eur_rate DOUBLE, gbp_rate DOUBLE, "
+              "inr_rate DOUBLE, loaded_at TIMESTAMP, month STRING")
+    return spark.createDataFrame([], schema).select(*cols)
 
 
 @dataclass
@@ -76,25 +77,23 @@ class MergeRun:
     months: list[str]
 
 
-def _cutoff_marker(spark: SparkSession, run_id: str) -> str:
-    return f"{checkpoint_dir(spark).rstrip('/')}/fxlake-merge-runs/{run_id}"
+def _cutoff_marker(spark: SparkSession, staged_path: str, run_id: str) -> str:
+    """Where a run's cutoff for one table is recorded; other tables merged under
+    the same run id have their own."""
+    table = hashlib.sha256(staged_path.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_dir(spark).rstrip('/')}/fxlake-merge-runs/{run_id}/{table}"
 
 
 def fixed_cutoff(spark: SparkSession, staged_path: str, lookback_days: int, run_id: str | None) -> dt.date | None:
     """The merge cutoff, recorded under the run id before anything is written so
     a retried run reuses it even after a partial write moved the high-water mark."""
-    marker = _cutoff_marker(spark, run_id) if run_id else None
+    marker = _cutoff_marker(spark, staged_path, run_id) if run_id else None
     if marker:
-        try:
-            found = spark.read.json(marker).first()
-            if found is not None:
-                return dt.date.fromisoformat(found["cutoff"])
-        except Exception:
-            pass
-    try:
-        target = read_staged(spark, staged_path)
-    except Exception:
-        target = None
+        recorded = if_exists(lambda: spark.read.schema("cutoff STRING").json(marker))
+        found = recorded.first() if recorded is not None else None
+        if found is not None:
+            return dt.date.fromisoformat(found["cutoff"])
+    target = if_exists(lambda: read_staged(spark, staged_path))
     cutoff = inc.incremental_cutoff(target, lookback_days)
     if marker and cutoff is not None:
         spark.createDataFrame([(json.dumps({"cutoff": cutoff.isoformat()}),)], "value string") \

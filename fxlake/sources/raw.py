@@ -53,9 +53,11 @@ def read_raw(spark: SparkSession, root: str) -> DataFrame:
              .option("recursiveFileLookup", "true")
              .option("lineSep", "\n")
              .text(root)
-             .select(F.col("value").alias("raw_data"), F.col("_metadata.file_path").alias("file_path")))
+             # The path is given as a URI, in which a plus sign stands for itself.
+             .select(F.col("value").alias("raw_data"), F.url_decode(
+                 F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path")))
     marker = _root_path(root) + "/"
-    rel = F.substring(F.col("file_path"), F.instr(F.col("file_path"), marker) + len(marker), 1 << 30)
+    rel = F.substr(F.col("file_path"), F.instr(F.col("file_path"), marker) + len(marker))
 
     def folder(name: str):
         pattern = rf"(?:^|/){name}=([^/]*)/"

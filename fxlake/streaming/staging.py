@@ -36,16 +36,12 @@ from fxlake.operators.revisions import QUOTE_KEY
 from fxlake.operators.staging import DEFAULT_TARGETS, period_columns, rate_column
 from fxlake.plans.staged_table import upsert_rows, write_months
 from fxlake.session import checkpoint_dir, reuse
-from fxlake.sources.staged import PARTITION
+from fxlake.sources.staged import PARTITION, if_exists
 from fxlake.streaming.sources import payload_stream
 
 DAY_LOG_SCHEMA = "landed_date DATE, cutoff DATE, day_max DATE, batch_id BIGINT"
 LONG_SCHEMA = ("base_currency STRING, end_date DATE, target_currency STRING, rate DOUBLE, api_ts TIMESTAMP, "
                "payload_id STRING, landed_at TIMESTAMP, month STRING")
-# Bound on distinct landing days in one micro-batch, so the day-to-cutoff map stays small.
-MAX_DAYS_PER_BATCH = 100_000
-# Largest day-to-cutoff table that is broadcast; a larger one is shuffle-joined.
-MAX_BROADCAST_DAYS = 1_000_000
 
 
 def _rank():
@@ -63,9 +59,7 @@ def stage_by_landing_days(payloads: DataFrame, lookback_days: int = DEFAULT_LOOK
     # One row per landing day: bounded by the calendar, so the window stays small.
     cutoffs = days.select("landed_date", F.date_sub(F.coalesce(F.max("day_max").over(before), F.lit(EMPTY_TARGET_MARK)),
                                                     lookback_days).alias("cutoff"))
-    small = cutoffs.limit(MAX_BROADCAST_DAYS + 1).count() <= MAX_BROADCAST_DAYS
-    kept = (wf.join(F.broadcast(cutoffs) if small else cutoffs, "landed_date")
-            .where(F.col("end_date") >= F.col("cutoff")))
+    kept = wf.join(cutoffs, "landed_date").where(F.col("end_date") >= F.col("cutoff"))
     return _pivot(kept, targets, loaded_at)
 
 
@@ -90,19 +84,18 @@ class StagingBatch:
         self.targets = tuple(targets)
 
     def _prior_days(self, spark: SparkSession, batch_id: int) -> dict:
-        try:
-            log = spark.read.schema(DAY_LOG_SCHEMA).parquet(self.days_path).where(F.col("batch_id") < batch_id)
-        except Exception:
+        log = if_exists(lambda: spark.read.schema(DAY_LOG_SCHEMA).parquet(self.days_path))
+        if log is None:
             return {}
-        first = log.groupBy("landed_date").agg(F.min(F.struct("batch_id", "cutoff")).alias("f"),
+        first = log.where(F.col("batch_id") < batch_id).groupBy("landed_date").agg(F.min(F.struct("batch_id", "cutoff")).alias("f"),
                                               F.max("day_max").alias("day_max"))
         return {r["landed_date"]: (r["f"]["cutoff"], r["day_max"]) for r in first.collect()}
 
     def _read_long(self, spark: SparkSession, months: list[str]) -> DataFrame:
-        try:
-            return spark.read.schema(LONG_SCHEMA).parquet(self.long_path).where(F.col(PARTITION).isin(months))
-        except Exception:
+        stored = if_exists(lambda: spark.read.schema(LONG_SCHEMA).parquet(self.long_path))
+        if stored is None:
             return spark.createDataFrame([], LONG_SCHEMA)
+        return stored.where(F.col(PARTITION).isin(months))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -119,8 +112,6 @@ class StagingBatch:
         day_max: dict = {}
         for r in stats:
             day_max[r["landed_date"]] = max(day_max.get(r["landed_date"], r["m"]), r["m"])
-        if len(day_max) > MAX_DAYS_PER_BATCH:
-            raise ValueError("too many landing days in one micro-batch; lower maxFilesPerTrigger")
         prior = self._prior_days(spark, batch_id)
         known_max = {d: m for d, (_, m) in prior.items()}
         log = []
@@ -138,9 +129,9 @@ class StagingBatch:
         months = sorted({r[PARTITION] for r in stats if r["m"] >= cutoffs[r["landed_date"]]})
         if not months:
             return
-        cutoff_of = F.create_map(*[x for day, cutoff in cutoffs.items() for x in (F.lit(day), F.lit(cutoff))])
-        kept = (wf.where(F.col("end_date") >= F.element_at(cutoff_of, F.col("landed_date")))
-                .drop("landed_date"))
+        by_day = spark.createDataFrame(list(cutoffs.items()), "landed_date DATE, cutoff DATE")
+        kept = (wf.join(by_day, "landed_date").where(F.col("end_date") >= F.col("cutoff"))
+                .drop("landed_date", "cutoff"))
         both = self._read_long(spark, months).unionByName(kept)
         folded = (both.groupBy(*QUOTE_KEY).agg(F.max(_rank()).alias("w"))
                   .select(*QUOTE_KEY, "w.rate", "w.api_ts", "w.payload_id", "w.landed_at"))
@@ -154,7 +145,7 @@ def write_months_long(spark: SparkSession, long_rows: DataFrame, path: str) -> D
     """Replace the months of the long table present in ``long_rows`` and
     return the written rows (checkpointed)."""
     frozen = reuse(long_rows.withColumn(PARTITION, F.date_format("end_date", "yyyy-MM")))
-    (frozen.repartition(PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (frozen.hint("rebalance", PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))
     return frozen
 
