@@ -57,7 +57,8 @@ def _signed(mask: int) -> int:
 
 def link_fingerprints(fingerprints: DataFrame, radius: int = 2, crowded: int = CROWDED) -> DataFrame:
     """Pairs (a, b) of different fingerprints with at most ``radius`` differing
-    bits, each at least once.  ``fingerprints`` has distinct longs."""
+    bits, each at least once.  ``fingerprints`` has distinct longs.  Buckets
+    with more than ``crowded`` are covered again, as long as over 64 are possible."""
     found = None
     masks = [0]
     rows = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask"))
@@ -72,7 +73,7 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = 2, crowded: int = C
         rows = rows.withColumn("shared", F.col("fingerprint").bitwiseAND(F.col("mask")))
         masks = sorted({m for below in children.values() for m in below})
         free = max(BITS - m.bit_count() for m in masks)
-        last = 1 << free <= crowded
+        last = 1 << free <= max(crowded, CROWDED)  # no bucket can hold more
         if not last:
             full = reuse(rows.groupBy("mask", "shared").count().filter(F.col("count") > crowded).drop("count"))
             last = full.isEmpty()
