@@ -94,9 +94,11 @@ def write_raw(spark: SparkSession, folder: str, root: str | None = None) -> Data
 
 @dataclass
 class IngestRun:
-    """Outcome of an ingest run: the per-request report and where it landed."""
+    """Outcome of an ingest run: the per-request report, where it landed, and the
+    invalid requests with the first bad field as reason."""
     status: DataFrame
     root: str
+    rejected: DataFrame
 
     def failed_requests(self) -> int:
         return self.status.where(~F.col("ok")).count()
@@ -122,7 +124,7 @@ def run_ingest(requests: DataFrame, responses: DataFrame, root: str, fail_on_err
               .select("request_id", "valid", "planned_chunks",
                       *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("accepted", "skipped", "errors")]))
     status = status.withColumn("ok", F.col("valid") & (F.col("errors") == 0) & (F.col("accepted") >= 1))
-    run = IngestRun(status, root)
+    run = IngestRun(status, root, normalized.where("NOT valid").select("request_id", "reason"))
     if fail_on_error:
         failed = run.failed_requests()
         if failed:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.operators import incremental as inc
-from fxlake.operators import marts, payloads, quality, staging
+from fxlake.operators import payloads, quality, staging
 from fxlake.session import checkpoint_dir, configure, reuse
 from fxlake.sources import tables
 from fxlake.sources.staged import PARTITION, if_exists, read_staged, with_month, write_staged
@@ -150,10 +150,29 @@ def daily_transform(spark: SparkSession, payload_table: str, staged_path: str, r
     return TransformRun(merge, checks)
 
 
+def _mart_sql(staged_path: str, as_of, days: int, keys: str, measures: list[str]) -> str:
+    """Query text of a mart over the trailing window of the stored table."""
+    day = "current_date()" if as_of is None else f"DATE'{as_of}'"
+    since = f"date_sub({day}, {days})"
+    source = staged_path.replace("`", "``")
+    return (f"SELECT {keys}, {', '.join(measures)} FROM parquet.`{source}` "
+            f"WHERE end_date >= {since} AND {PARTITION} >= date_format({since}, 'yyyy-MM') "
+            f"GROUP BY {keys} ORDER BY {keys}")
+
+
 def publish_views(spark: SparkSession, staged_path: str, as_of, trend_days: int = 90, summary_days: int = 365,
-                  trend_view: str = "rate_trend", summary_view: str = "rate_summary") -> None:
-    """Expose both marts as temporary views over the staged table; they are
-    computed when read, with month partitions pruned to the window."""
-    staged = read_staged(spark, staged_path, keep_month=True)
-    marts.rate_trend(staged, as_of, trend_days).createOrReplaceTempView(trend_view)
-    marts.rate_summary(staged, as_of, summary_days).createOrReplaceTempView(summary_view)
+                  trend_view: str = "rate_trend", summary_view: str = "rate_summary", lasting: bool = False) -> None:
+    """Expose both marts as views over the staged table, computed when read, with
+    month partitions pruned to the window.
+
+    Views are stored as query text, so each read lists the table's files anew and
+    sees later merges.  ``lasting`` views go to the session's catalog, where other
+    sessions find them; otherwise they are temporary.
+    """
+    rates = [staging.rate_column(t) for t in staging.DEFAULT_TARGETS]
+    trend = _mart_sql(staged_path, as_of, trend_days, "end_date, base_currency", [f"avg({r}) AS {r}" for r in rates])
+    summary = _mart_sql(staged_path, as_of, summary_days, "base_currency", ["count(*) AS observation_count"] + [
+        f"{measure}({r}) AS {measure}_{r}_30d" for r in rates for measure in ("avg", "min", "max")])
+    kind = "VIEW" if lasting else "TEMPORARY VIEW"
+    for name, query in ((trend_view, trend), (summary_view, summary)):
+        spark.sql(f"CREATE OR REPLACE {kind} {name} AS {query}")

@@ -14,13 +14,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for all date arithmetic, adaptive
-# execution for runtime partition coalescing and skew splitting.
+# execution for runtime partition coalescing and skew splitting.  Checkpoints
+# are removed once no frame reads them any more.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -32,10 +34,6 @@ def build_session(master: str = "local[*]", app_name: str = "fxlake",
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
-    if master.startswith("local"):
-        # A distributed listing job pays off for object stores on a cluster; on
-        # one machine listing many folders directly on the driver is faster.
-        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():

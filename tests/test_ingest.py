@@ -149,3 +149,18 @@ def test_land_and_read_raw_replaces_only_relanded_chunks(spark, scratch):
     assert "0.5" in rows[("2025", "05", "timeframe_2025-05-01_to_2025-05-31")]
     assert "café" in rows[("2025", "04", "timeframe_2025-04-01_to_2025-04-02")]
     assert all("\n" not in v for v in rows.values())
+
+
+def test_an_ingest_run_names_what_it_rejected(spark, scratch):
+    from fxlake.plans.ingest import run_ingest
+
+    requests = spark.createDataFrame(
+        [("ok", "2025-05-01", "2025-05-02", "USD", None), ("late", "2025-05-01", "soon", "USD", None),
+         ("none", "2025-05-01", "2025-05-02", "USD", "0")],
+        "request_id string, start_date string, end_date string, currencies string, max_days string").withColumn(
+        "submitted_at", F.lit(dt.datetime(2025, 5, 3)))
+    responses = spark.createDataFrame(
+        [], "request_id string, chunk_start date, chunk_end date, currencies string, attempt int, http_status int, "
+            "body string, is_json boolean, fetched_at timestamp")
+    run = run_ingest(requests, responses, f"{scratch}/raw", fail_on_error=False)
+    assert {tuple(r) for r in run.rejected.collect()} == {("late", "end_date"), ("none", "max_days")}
