@@ -57,27 +57,30 @@ def extract_header(parsed: DataFrame, default_base: str | None = None,
                    quote_fields: tuple[str, ...] = QUOTE_FIELDS) -> DataFrame:
     """Header fields of object payloads, read as text: ``base_currency`` (upper
     of ``source``, else of ``base``), ``api_timestamp`` and its epoch-aware
-    ``api_ts``, plus ``quotes`` (VARIANT): the first of ``quote_fields``
-    present.  Header ``end_date`` and ``privacy`` are not carried."""
+    ``api_ts``, plus ``quotes`` (VARIANT): the first of ``quote_fields`` that is
+    an object with entries, else the last of them.  Header ``end_date`` and ``privacy`` are not carried."""
     objects = filter_once(parsed, F.col("parse_state") == "object")
     doc = F.col("doc")
     base = F.upper(F.coalesce(variant_text(doc, "$.source"), variant_text(doc, "$.base")))
+    *earlier, last = quote_fields
+    quotes = [F.when(F.size(variant_map(doc, f"$.{name}")) > 0, F.try_variant_get(doc, f"$.{name}", "variant"))
+              for name in earlier] + [F.try_variant_get(doc, f"$.{last}", "variant")]
     fields = objects.select(
         "payload_id", "landed_at", "doc",
         (base if default_base is None else F.coalesce(base, F.lit(default_base))).alias("base_currency"),
         variant_text(doc, "$.timestamp").alias("api_timestamp"),
-        F.coalesce(*[F.try_variant_get(doc, f"$.{name}", "variant") for name in quote_fields]).alias("quotes"),
+        F.coalesce(*quotes).alias("quotes"),
     )
     return fields.select("payload_id", "landed_at", "doc", "base_currency", "api_timestamp",
                          parse_api_timestamp(F.col("api_timestamp")).alias("api_ts"), "quotes")
 
 
-def payload_headers(payloads: DataFrame) -> DataFrame:
+def payload_headers(payloads: DataFrame, quote_fields: tuple[str, ...] = QUOTE_FIELDS) -> DataFrame:
     """Objects only, with header fields and ``quotes`` (VARIANT, NULL when missing).
 
     Keeps ``payload_id``, ``landed_at`` and ``doc``; repeats stay.
     """
-    return extract_header(parse_payloads(payloads))
+    return extract_header(parse_payloads(payloads), quote_fields=quote_fields)
 
 
 def payload_documents(payloads: DataFrame) -> DataFrame:
@@ -151,13 +154,14 @@ def flatten_headers(headers: DataFrame, default_base: str = DEFAULT_BASE) -> Dat
     return cast_quotes(pairs).select(*QUOTE_COLUMNS, "quote_value")
 
 
-def quote_rows(payloads: DataFrame, default_base: str = DEFAULT_BASE, keep_value: bool = False) -> DataFrame:
+def quote_rows(payloads: DataFrame, default_base: str = DEFAULT_BASE, keep_value: bool = False,
+               quote_fields: tuple[str, ...] = QUOTE_FIELDS) -> DataFrame:
     """One row per (date, pair) entry of every payload, with typed date, base, target and rate.
 
     A NULL base defaults to ``default_base``; one leading base code is removed
     from the uppercased pair key.  ``keep_value`` keeps the raw VARIANT value.
     """
-    flat = flatten_headers(payload_headers(payloads), default_base)
+    flat = flatten_headers(payload_headers(payloads, quote_fields), default_base)
     return flat if keep_value else flat.drop("quote_value")
 
 
@@ -175,8 +179,9 @@ def well_formed(quotes: DataFrame) -> DataFrame:
     return drop_malformed(quotes).select(*WELL_FORMED_COLUMNS)
 
 
-def well_formed_quotes(payloads: DataFrame, default_base: str = DEFAULT_BASE) -> DataFrame:
-    return well_formed(quote_rows(payloads, default_base))
+def well_formed_quotes(payloads: DataFrame, default_base: str = DEFAULT_BASE,
+                       quote_fields: tuple[str, ...] = QUOTE_FIELDS) -> DataFrame:
+    return well_formed(quote_rows(payloads, default_base, quote_fields=quote_fields))
 
 
 def quarantine_bad_quotes(payloads: DataFrame, default_base: str = DEFAULT_BASE) -> DataFrame:

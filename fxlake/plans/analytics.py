@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fxlake.operators import analytics as an
-from fxlake.operators import payloads, revisions, staging
+from fxlake.operators import conversion, payloads, revisions, staging
 from fxlake.plans.rates import AS_OF
 from fxlake.session import configure, reuse
 from fxlake.sources import tables
@@ -103,3 +103,18 @@ def rate_anomaly_model(spark: SparkSession, folder: str, train_end: str = ANOMAL
     from fxlake.operators.models import fit_return_model, score_anomalies
     latest = reuse(_latest(spark, folder))
     return score_anomalies(latest, fit_return_model(latest, train_end), train_end)
+
+
+def _converted(spark: SparkSession, folder: str) -> DataFrame:
+    return conversion.convert_prices(tables.read_table(spark, folder, "product_prices"), _latest(spark, folder))
+
+
+def rate_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product price in its wanted currency, by the latest rates up to its date."""
+    return _converted(spark, folder).select("price_id", "from_currency", "to_currency", "rate", "rate_date", "legs",
+                                            "converted")
+
+
+def price_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each converted price's change comes from the price and how much from the rate."""
+    return conversion.price_change_drivers(_converted(spark, folder))

@@ -76,6 +76,15 @@ def stage_full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return read_staged(spark, path)
 
 
+def stage_rates_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """``stage_full_rebuild`` that also reads payloads with their quotes in a field
+    ``rates``, which the API ingest accepts too."""
+    path = work_path(spark, "staged")
+    quotes = payloads.well_formed_quotes(_payloads(spark, folder), quote_fields=("quotes", "rates"))
+    write_staged(staging.stage_rates(quotes), path, replace_all=True)
+    return read_staged(spark, path).drop("loaded_at")
+
+
 def staged_recent_window(spark: SparkSession, folder: str, as_of=AS_OF, days: int = 30) -> DataFrame:
     """Staged rows in the trailing window before the as-of date (both marts share this filter)."""
     window = marts.trailing_window(_staged(spark, folder), days, as_of)

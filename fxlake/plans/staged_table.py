@@ -60,6 +60,31 @@ def upsert_rows(spark: SparkSession, updates: DataFrame, staged_path: str) -> li
     return write_months(spark, merged.drop(PARTITION), staged_path, months)
 
 
+def repair_months(spark: SparkSession, goal: DataFrame, staged_path: str) -> DataFrame:
+    """Bring late backfills and corrections into the staged table.
+
+    ``goal`` is the staging of all quotes.  Rows that the table lacks or holds
+    with other rates are upserted, which rewrites only their months; nothing is
+    deleted.  Returns one row per month: month, rows_before, rows_after, added,
+    changed and rewritten.
+    """
+    keys = ["base_currency", "end_date"]
+    rates = [c for c in goal.columns if c.endswith("_rate")]
+    stored = existing_staged(spark, staged_path).select(*keys, F.struct(*rates).alias("stored"))
+    wanted = goal.select(*keys, F.struct(*[c for c in goal.columns if c not in keys]).alias("wanted"))
+    added = F.col("stored").isNull()
+    changed = F.col("stored").isNotNull() & F.col("wanted").isNotNull() & ~F.struct(
+        *[F.col(f"wanted.{c}") for c in rates]).eqNullSafe(F.col("stored"))
+    compared = reuse(with_month(stored.join(wanted, keys, "full")).select(
+        *keys, PARTITION, "wanted", F.col("stored").isNotNull().alias("present"), added.alias("added"),
+        changed.alias("changed")))
+    upsert_rows(spark, compared.filter("added OR changed").select(*keys, "wanted.*"), staged_path)
+    return compared.groupBy(PARTITION).agg(
+        F.count_if("present").alias("rows_before"), F.count("*").alias("rows_after"),
+        F.count_if("added").alias("added"), F.count_if("changed").alias("changed"),
+        F.bool_or(F.col("added") | F.col("changed")).alias("rewritten"))
+
+
 def existing_staged(spark: SparkSession, staged_path: str) -> DataFrame:
     """The staged table with its month column; an empty table when none exists yet."""
     stored = if_exists(lambda: read_staged(spark, staged_path, keep_month=True))
