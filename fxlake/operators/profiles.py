@@ -52,7 +52,7 @@ def heavy_hitter_bases(documents: DataFrame, top: int = 5, default_base: str = D
     counts = (documents
               .groupBy(F.coalesce("base_currency", F.lit(default_base)).alias("base_currency"))
               .agg(F.count(F.lit(1)).alias("payloads")))
-    total = F.sum("payloads").over(Window.partitionBy())
+    total = counts.select(F.sum("payloads")).scalar()
     ranked = counts.select("base_currency", "payloads", (F.col("payloads") / total).alias("share"))
     # One row per base reaches the ordering: the distinct bases are a small set.
     top_rows = ranked.orderBy(F.desc("payloads"), F.asc("base_currency")).limit(top)
