@@ -4,7 +4,9 @@ Every vector keeps a list of its nearest known vectors.  A round joins each
 list with the vectors that name its owner, compares the members with each
 other, and lets everyone keep the nearest: neighbours of neighbours are likely
 to be neighbours.  Searches then walk the finished graph greedily, always going
-on from the best vectors found.
+on from the best vectors found.  How long both go on depends on the table: rounds
+end when they change little, and searches when they have found enough of the true
+neighbours of some queries that are answered exactly too.
 
 Cosine is the nearness.  Equal vectors count as one in the graph and are told
 apart again in the answers, so masses of copies cost nothing.
@@ -13,6 +15,7 @@ apart again in the answers, so masses of copies cost nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -22,11 +25,13 @@ from pyspark.sql import functions as F
 from fxlake.session import reuse, ship_package
 
 NEIGHBOURS = 24
-ROUNDS = 6
-STARTS = 8  # sets of random directions that the first lists come from
-BLOCK = 128
-BEAM = 200
-STEPS = 6
+STARTS = 16  # sets of random planes that the first lists come from
+BLOCK = 4096
+STRIP = 512  # vectors of a block that are compared with all of it at once
+SETTLED = 0.02  # share of links that a last round may still change
+CHECKED = 200  # queries that are also answered exactly, to measure recall
+RECALL = 0.95  # share of their true neighbours that a search must find
+LINK = np.dtype([("b", "<i8"), ("score", "<f4")])
 
 
 def usable(vector: Column) -> Column:
@@ -39,8 +44,9 @@ def cosine(a: Column, b: Column) -> Column:
     """Exact cosine of two arrays of doubles.  Each is scaled by its largest
     component first, so that squares neither overflow nor vanish."""
     def scaled(vector: Column) -> Column:
-        most = F.array_max(F.transform(vector, F.abs))
-        return F.transform(vector, lambda x: x / most)
+        # The largest is an element of its own, so that it is sought once.
+        most = F.array(F.array_max(F.transform(vector, F.abs)))
+        return F.transform(most, lambda m: F.transform(vector, lambda x: x / m))[0]
 
     def dot(x: Column, y: Column) -> Column:
         return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda total, p: total + p)
@@ -57,14 +63,43 @@ def _unit(vector: np.ndarray) -> bytes:
 
 
 def _matrix(units: pd.Series | list) -> np.ndarray:
-    return np.stack([np.frombuffer(u, dtype=np.float16) for u in units]).astype(np.float32)
+    return np.frombuffer(b"".join(units), dtype=np.float16).reshape(len(units), -1).astype(np.float32)
 
 
-def _nearest(pairs: DataFrame, count: int) -> DataFrame:
-    """The nearest ``count`` different neighbours (b) of each vector (a)."""
-    order = Window.partitionBy("a").orderBy(F.desc("score"), "b")
-    return pairs.groupBy("a", "b").agg(F.max("score").alias("score")).withColumn(
-        "rank", F.row_number().over(order)).filter(F.col("rank") <= count).drop("rank")
+def _pairs(lists: DataFrame) -> DataFrame:
+    """The links of all lists, one row each: a, b and score."""
+
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                links = np.frombuffer(b"".join(batch["links"]), dtype=LINK)
+                lengths = batch["links"].map(len).to_numpy() // LINK.itemsize
+                yield pd.DataFrame({"a": np.repeat(batch["a"].to_numpy(), lengths), "b": links["b"],
+                                    "score": links["score"]})
+
+    return lists.select("a", "links").mapInPandas(unpack, "a long, b long, score float")
+
+
+def _nearest(lists: DataFrame, count: int) -> DataFrame:
+    """Join all lists of each vector into one of its nearest ``count`` different
+    neighbours.  Returns a, links, the score of the last one as worst, and
+    changed: how many links were not in a list marked as ``old``."""
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for a, known, parts in batch.itertuples(index=False):
+                links = np.frombuffer(b"".join(parts), dtype=LINK)
+                links = links[np.unique(links["b"], return_index=True)[1]]
+                links = links[np.argsort(-links["score"], kind="stable")[:count]]
+                old = np.frombuffer(known or b"", dtype=LINK)["b"]
+                rows.append((a, links.tobytes(), links["score"][-1] if len(links) == count else -2.0,
+                             len(links) - np.isin(links["b"], old).sum()))
+            yield pd.DataFrame(rows, columns=["a", "links", "worst", "changed"])
+
+    return lists.groupBy("a").agg(F.max(F.when(F.col("old"), F.col("links"))).alias("known"),
+                                  F.collect_list("links").alias("parts")).mapInPandas(
+        merge, "a long, links binary, worst float, changed long")
 
 
 def _listing(graph: DataFrame, count: int) -> DataFrame:
@@ -75,78 +110,124 @@ def _listing(graph: DataFrame, count: int) -> DataFrame:
 
 def _compare(groups: DataFrame, count: int) -> DataFrame:
     """Compare the ``members`` (id, unit, worst) of each row with each other;
-    returns, as a, b and score, the nearest ``count`` of every member that are
-    nearer than the worst in its list."""
+    returns, as lists, the nearest ``count`` of every member that are nearer
+    than the worst in its list."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
-            for members in batch["members"]:
-                ids = np.array([m["id"] for m in members])
+            near, found = [], []
+            for ids, units, worst in batch.itertuples(index=False):
                 most = min(count, len(ids) - 1)
                 if most < 1:
                     continue
-                vectors = _matrix([m["unit"] for m in members])
-                scores = vectors @ vectors.T
-                np.fill_diagonal(scores, -2)
-                best = np.argpartition(-scores, most - 1, axis=1)[:, :most]
-                nearness = np.take_along_axis(scores, best, 1)
-                a, b = np.nonzero(nearness > np.array([m["worst"] for m in members], dtype=np.float32)[:, None])
-                found.append((ids[a], ids[best[a, b]], nearness[a, b]))
+                vectors = _matrix(units)
+                for first in range(0, len(ids), STRIP):
+                    scores = vectors[first:first + STRIP] @ vectors.T
+                    own = np.arange(len(scores))
+                    scores[own, first + own] = -2
+                    best = np.argpartition(scores, -most, axis=1)[:, -most:]
+                    links = np.empty(best.shape, dtype=LINK)
+                    links["b"], links["score"] = ids[best], np.take_along_axis(scores, best, 1)
+                    nearer = links["score"] > worst[first:first + STRIP, None]
+                    some = np.flatnonzero(nearer.any(axis=1))
+                    near.append(ids[first + some])
+                    found += [links[i, nearer[i]].tobytes() for i in some]
             if found:
-                yield pd.DataFrame(dict(zip("abs", map(np.concatenate, zip(*found, strict=True)), strict=True))).rename(
-                    columns={"s": "score"})
+                yield pd.DataFrame({"a": np.concatenate(near), "links": found})
 
-    return groups.select("members").mapInPandas(compare, "a long, b long, score float")
+    return groups.select("members.id", "members.unit", "members.worst").mapInPandas(compare, "a long, links binary").withColumn("old", F.lit(False))
 
 
 def first_lists(vectors: DataFrame, dimensions: int, total: int, count: int, seed: int) -> DataFrame:
     """Lists to start from: vectors on the same side of random planes are
-    compared in blocks of bounded size, for several sets of planes."""
+    compared in blocks of bounded size, for several sets of planes.  Each plane
+    halves the table, be it ever so lopsided."""
     bits = max(0, (total // BLOCK).bit_length())
     planes = np.random.default_rng(seed).standard_normal((STARTS, bits, dimensions)).astype(np.float32)
+    some = _matrix([r["unit"] for r in vectors.orderBy(F.xxhash64("id")).limit(1000).collect()] or [_unit(np.ones(dimensions))])
+    middles = [np.median(some @ directions.T, axis=0) for directions in planes]
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 units = _matrix(batch["unit"])
-                for start, directions in enumerate(planes):
-                    cell = (units @ directions.T > 0) @ (1 << np.arange(bits, dtype=np.int64))
+                for start, (directions, middle) in enumerate(zip(planes, middles, strict=True)):
+                    cell = (units @ directions.T > middle) @ (1 << np.arange(bits, dtype=np.int64))
                     yield pd.DataFrame({"start": start, "cell": cell, "id": batch["id"], "unit": batch["unit"]})
 
     cells = vectors.mapInPandas(place, "start int, cell long, id long, unit binary")
     # Crowded cells are dealt into several blocks, so that none outgrows a task.
-    sizes = reuse(cells.groupBy("start", "cell").agg(F.ceil(F.count("*") / (4 * BLOCK)).alias("blocks")))
-    blocks = cells.join(sizes, ["start", "cell"]).groupBy(
+    sizes = reuse(cells.groupBy("start", "cell").agg(F.ceil(F.count("*") / (2 * BLOCK)).alias("blocks")))
+    blocks = cells.join(F.broadcast(sizes), ["start", "cell"]).groupBy(
         "start", "cell", F.pmod(F.xxhash64("id", "start"), "blocks").alias("block")).agg(
-        F.collect_list(F.struct("id", "unit", F.lit(-2.0).alias("worst"))).alias("members"))
+        F.collect_list(F.struct("id", "unit", F.lit(-2.0).cast("float").alias("worst"))).alias("members"))
     return _nearest(_compare(blocks, count), count)
 
 
-def build_graph(vectors: DataFrame, dimensions: int, count: int = NEIGHBOURS, rounds: int = ROUNDS,
-                seed: int = 0) -> DataFrame:
-    """NN-descent over distinct vectors (id, unit); returns a, b and score for
-    the nearest ``count`` found of each vector a."""
-    graph = reuse(first_lists(vectors, dimensions, vectors.count(), count, seed))
-    for _ in range(rounds):
+def build_graph(vectors: DataFrame, dimensions: int, count: int = NEIGHBOURS, seed: int = 0) -> DataFrame:
+    """NN-descent over distinct vectors (id, unit), until a round changes few
+    links; returns a, b and score for the nearest ``count`` found of each a."""
+    total = vectors.count()
+    lists = reuse(first_lists(vectors, dimensions, total, count, seed))
+    while total > 2 * BLOCK:  # up to there, all have been compared with all
         # A vector brings together its own list and the nearest that list it.
+        graph = _pairs(lists)
         around = graph.select(F.col("a").alias("middle"), F.col("b").alias("id")).union(
             _listing(graph, count).select(F.col("b").alias("middle"), F.col("a").alias("id"))).distinct()
-        worst = graph.groupBy(F.col("a").alias("id")).agg(F.min("score").alias("worst"))
-        groups = around.join(vectors.join(worst, "id"), "id").groupBy("middle").agg(
+        known = vectors.join(lists.select(F.col("a").alias("id"), "worst"), "id")
+        groups = around.join(known, "id").groupBy("middle").agg(
             F.collect_list(F.struct("id", "unit", "worst")).alias("members"))
-        graph = reuse(_nearest(graph.union(_compare(groups, count)), count))
-    return graph
-
-
-def search(graph: DataFrame, vectors: DataFrame, queries: DataFrame, beam: int = BEAM, steps: int = STEPS) -> DataFrame:
+        lists = reuse(_nearest(lists.select("a", "links", F.lit(True).alias("old")).union(
+            _compare(groups, count)), count))
+        if lists.agg(F.sum("changed")).first()[0] <= SETTLED * total * count:
+            break
+    return reuse(_pairs(lists))
+
+
+def exact_lists(distinct: DataFrame, queries: DataFrame, count: int) -> DataFrame:
+    """The true nearest ``count`` vectors b of each query (id) as a and b, by
+    comparing blocks of queries with every vector of ``distinct`` (id, vector)."""
+
+    def directions(vectors: pd.Series | list) -> np.ndarray:
+        values = np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
+        values /= np.abs(values).max(axis=1, keepdims=True)
+        return values / np.linalg.norm(values, axis=1, keepdims=True)
+
+    def nearest_to(asked: np.ndarray, own: np.ndarray) -> DataFrame:
+        def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                if len(batch):
+                    batch = batch.sort_values("id")
+                    ids = batch["id"].to_numpy()
+                    scores = np.round(own @ directions(batch["vector"]).T, 12)
+                    scores[asked[:, None] == ids] = -2
+                    best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+                    yield pd.DataFrame({"a": np.repeat(asked, best.shape[1]), "b": ids[best].ravel(),
+                                        "score": np.take_along_axis(scores, best, 1).ravel()})
+
+        by_score = Window.partitionBy("a").orderBy(F.desc("score"), "b")
+        return reuse(distinct.select("id", "vector").mapInPandas(compare, "a long, b long, score double").filter(
+            "a != b").withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= count).select("a", "b"))
+
+    rows, found = distinct.join(queries, "id").select("id", "vector").toLocalIterator(), None
+    while block := list(islice(rows, STRIP)):
+        part = nearest_to(np.array([r["id"] for r in block]), directions([r["vector"] for r in block]))
+        found = part if found is None else found.union(part)
+    return distinct.sparkSession.createDataFrame([], "a long, b long") if found is None else found
+
+
+def search(graph: DataFrame, distinct: DataFrame, vectors: DataFrame, queries: DataFrame, count: int) -> DataFrame:
     """Greedy search for each query (id), a vector of the graph: start from its
-    own list and, step by step, look at the lists of the best ``beam`` found so
-    far.  Returns a (the query), b and score."""
+    own list and, step by step, look at the lists of the best found so far, of
+    twice as many each time.  Some queries are answered exactly too; the search
+    ends when it has found enough of their true neighbours.  Where the graph
+    doesn't lead there for less than the work of comparing each query with all
+    vectors, that is done.  Returns a (the query) and b."""
+    checked = queries.orderBy(F.xxhash64("id"), "id").limit(CHECKED)
+    truth = exact_lists(distinct, checked, count)
+    least, total = RECALL * truth.count(), vectors.count()
     own = reuse(queries.join(vectors, "id").select(F.col("id").alias("a"), F.col("unit").alias("own")))
-    found = reuse(graph.join(own.select("a"), "a"))
-    links = reuse(graph.select(F.col("a").alias("b"), F.col("b").alias("next")).union(
-        _listing(graph, NEIGHBOURS).select("b", F.col("a").alias("next"))).distinct())
+    found = reuse(graph.join(own.select("a"), "a").withColumn("fresh", F.lit(True)))
     others = vectors.withColumnRenamed("id", "b")
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,8 +237,14 @@ def search(graph: DataFrame, vectors: DataFrame, queries: DataFrame, beam: int =
                 yield batch[["a", "b"]].assign(score=nearness)
 
     best = Window.partitionBy("a").orderBy(F.desc("score"), "b")
-    found = found.withColumn("fresh", F.lit(True))
-    for _ in range(steps):
+    beam, links = NEIGHBOURS, None
+    while found.join(F.broadcast(truth), ["a", "b"]).count() < least:
+        beam *= 2
+        if beam * NEIGHBOURS >= total or found.filter("fresh").isEmpty():
+            return exact_lists(distinct, queries, count)
+        if links is None:
+            links = reuse(graph.select(F.col("a").alias("b"), F.col("b").alias("next")).union(
+                _listing(graph, NEIGHBOURS).select("b", F.col("a").alias("next"))).distinct())
         # Only what the last step found leads on to something new.
         reached = found.filter("fresh").join(links, "b").select("a", F.col("next").alias("b")).filter(
             "a != b").distinct().join(found.select("a", "b"), ["a", "b"], "left_anti")
@@ -165,7 +252,7 @@ def search(graph: DataFrame, vectors: DataFrame, queries: DataFrame, beam: int =
             score, "a long, b long, score float")
         found = reuse(found.withColumn("fresh", F.lit(False)).union(scored.withColumn("fresh", F.lit(True))).withColumn(
             "rank", F.row_number().over(best)).filter(F.col("rank") <= beam).drop("rank"))
-    return found
+    return found.select("a", "b")
 
 
 def nearest_neighbours(table: DataFrame, is_query: Column, count: int = 5, key: str = "vec_id",
@@ -203,8 +290,8 @@ def nearest_neighbours(table: DataFrame, is_query: Column, count: int = 5, key:
 
     queries = members.filter("query").select(F.col("key").alias("query_id"), F.col("id").alias("a"))
     wanted = queries.select(F.col("a").alias("id")).distinct()
-    found = search(build_graph(vectors, dimensions, seed=seed), vectors, wanted)
-    near = found.select("a", "b").union(wanted.select(F.col("id").alias("a"), F.col("id").alias("b")))
+    found = search(build_graph(vectors, dimensions, seed=seed), distinct, vectors, wanted, count)
+    near = found.union(wanted.select(F.col("id").alias("a"), F.col("id").alias("b")))
     # Exact scores once for each pair of different vectors.
     exact = near.join(distinct.select(F.col("id").alias("a"), F.col("vector").alias("va")), "a").join(
         distinct.select(F.col("id").alias("b"), F.col("vector").alias("vb")), "b").select(

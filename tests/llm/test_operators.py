@@ -101,6 +101,22 @@ def test_neighbours_of_made_up_vectors(spark):
     assert hits >= 0.9 * 60 and len(found) == 60
 
 
+def test_search_goes_on_until_true_neighbours_are_found(spark):
+    vectors = np.random.default_rng(5).standard_normal((3000, 32))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    distinct = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    packed = spark.createDataFrame([(i, neighbours._unit(v)) for i, v in enumerate(vectors)], "id long, unit binary")
+    # Links to the next two rows lead nowhere near.
+    links = [(i, (i + k) % 3000, float(units[i] @ units[(i + k) % 3000])) for i in range(3000) for k in (1, 2)]
+    graph = spark.createDataFrame(links, "a long, b long, score float")
+    found = {tuple(r) for r in neighbours.search(graph, distinct, packed, distinct.filter("id % 50 = 0").select("id"),
+                                                 5).select("a", "b").collect()}
+    scores = units[::50] @ units.T
+    scores[np.arange(60), np.arange(0, 3000, 50)] = -2
+    wanted = {(50 * a, b) for a, row in enumerate(scores) for b in np.argsort(-row)[:5]}
+    assert len(found & wanted) >= neighbours.RECALL * len(wanted)
+
+
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
          "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
          "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
