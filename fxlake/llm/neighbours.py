@@ -141,10 +141,11 @@ def _compare(groups: DataFrame, count: int) -> DataFrame:
 def first_lists(vectors: DataFrame, dimensions: int, total: int, count: int, seed: int) -> DataFrame:
     """Lists to start from: vectors on the same side of random planes are
     compared in blocks of bounded size, for several sets of planes.  Each plane
-    halves the table, be it ever so lopsided."""
+    halves the table, be it ever so lopsided.  One more set has no planes: it
+    compares every vector with a random block, so that none is left alone."""
     bits = max(0, (total // BLOCK).bit_length())
-    planes = np.random.default_rng(seed).standard_normal((STARTS, bits, dimensions)).astype(np.float32)
-    some = _matrix([r["unit"] for r in vectors.orderBy(F.xxhash64("id")).limit(1000).collect()] or [_unit(np.ones(dimensions))])
+    planes = np.random.default_rng(seed).standard_normal((STARTS if bits else 0, bits, dimensions)).astype(np.float32)
+    some = _matrix([r["unit"] for r in vectors.orderBy(F.xxhash64("id")).limit(1000).collect()]) if bits else None
     middles = [np.median(some @ directions.T, axis=0) for directions in planes]
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -154,6 +155,7 @@ def first_lists(vectors: DataFrame, dimensions: int, total: int, count: int, see
                 for start, (directions, middle) in enumerate(zip(planes, middles, strict=True)):
                     cell = (units @ directions.T > middle) @ (1 << np.arange(bits, dtype=np.int64))
                     yield pd.DataFrame({"start": start, "cell": cell, "id": batch["id"], "unit": batch["unit"]})
+                yield pd.DataFrame({"start": STARTS, "cell": 0, "id": batch["id"], "unit": batch["unit"]})
 
     cells = vectors.mapInPandas(place, "start int, cell long, id long, unit binary")
     # Crowded cells are dealt into several blocks, so that none outgrows a task.

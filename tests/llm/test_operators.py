@@ -117,6 +117,16 @@ def test_search_goes_on_until_true_neighbours_are_found(spark):
     assert len(found & wanted) >= neighbours.RECALL * len(wanted)
 
 
+def test_outliers_of_a_narrow_cone_have_neighbours(spark):
+    rng = np.random.default_rng(6)
+    vectors = np.ones(16) + 0.01 * rng.standard_normal((9000, 16))
+    vectors[0] = -1  # on the other side of every plane that doesn't part the cone
+    vectors[50] = [9] + [-1] * 15
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 50 == 0).groupBy("query_id").count().collect()
+    assert len(found) == 180 and {r["count"] for r in found} == {5}
+
+
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
          "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
          "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
