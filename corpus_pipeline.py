@@ -8,6 +8,7 @@ the last return rows with the columns of the input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fxlake.llm import exact, jobs, language, mixing, simhash
 from fxlake.llm.text import documents
@@ -15,8 +16,10 @@ from fxlake.session import work_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without any letter."""
-    return jobs.identify_languages(docs).filter(f"lang_pred != '{language.UNKNOWN}'").select(*docs.columns)
+    """Drop documents without any letter.  Others stay, also where no language is
+    known because no document to learn from has a label."""
+    known = F.col("lang_pred") != language.UNKNOWN
+    return jobs.identify_languages(docs).filter(known | F.col("text").rlike(r"\p{L}")).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
