@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxlake.llm.components import connected_components
@@ -87,32 +87,45 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = 2, crowded: int = C
         rows = reuse(rows.join(full, ["mask", "shared"], "left_semi").select("fingerprint", "mask"))
 
 
-def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words_in_shingle: int = 3,
-                      radius: int = 2) -> DataFrame:
-    """Fingerprint every whole text and group documents that links connect.
-
-    Returns one row per row of ``docs``: key, fingerprint (a long) and
-    component_id, the smallest key of the group.  Null and empty texts have
-    fingerprint 0, which links like any other.
-    """
+def _grouped(docs: DataFrame, key: str, text: str, *more: Column, words_in_shingle: int = 3,
+             radius: int = 2) -> DataFrame:
+    """One row per row of ``docs``: id, fingerprint, the columns ``more``,
+    component, which names the group, and component_id, its smallest key."""
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("long")
     def fingerprints(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: fingerprint(t, words_in_shingle)).astype("int64")
 
-    marked = reuse(docs.select(F.col(key).alias("id"), fingerprints(present(F.col(text))).alias("fingerprint")))
+    marked = reuse(docs.select(F.col(key).alias("id"), fingerprints(present(F.col(text))).alias("fingerprint"),
+                               *more))
     distinct = reuse(marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
     linked = connected_components(link_fingerprints(distinct, radius))
     placed = distinct.join(linked, distinct["fingerprint"] == linked["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = reuse(placed.join(smallest, "component").select("fingerprint", "component_id"))
-    return marked.join(groups, "fingerprint").select(F.col("id").alias(key), "fingerprint", "component_id")
+    groups = reuse(placed.join(smallest, "component").select("fingerprint", "component", "component_id"))
+    return marked.join(groups, "fingerprint")
+
+
+def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", **matching: int) -> DataFrame:
+    """Fingerprint every whole text and group documents that links connect.
+
+    Returns one row per row of ``docs``: key, fingerprint (a long) and
+    component_id, the smallest key of the group.  Null and empty texts have
+    fingerprint 0, which links like any other.
+    """
+    return _grouped(docs, key, text, **matching).select(F.col("id").alias(key), "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", **matching: int) -> DataFrame:
     """One document of each group, the one with the smallest key, with all its
-    columns; rows that repeat that key count as one document."""
-    kept = group_near_copies(docs, key, text, **matching).select(F.col("component_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs[key].eqNullSafe(kept["_kept_id"]), "left_semi").dropDuplicates([key])
+    columns.  Keys may be null, which comes last, or repeat: a document is told
+    by its key and text."""
+    sha256 = F.sha2(present(F.col(text)), 256).alias("_sha256")
+    first = F.min(F.struct(F.col("id").isNull(), "id", "_sha256"))
+    kept = _grouped(docs, key, text, sha256, **matching).groupBy("component").agg(first.alias("first")).select(
+        F.col("first.id").alias("_kept_id"), F.col("first._sha256").alias("_kept_sha256"))
+    marked = docs.select("*", sha256)
+    same = marked[key].eqNullSafe(kept["_kept_id"]) & (marked["_sha256"] == kept["_kept_sha256"])
+    return marked.join(kept, same, "left_semi").dropDuplicates([key, "_sha256"]).drop("_sha256")
