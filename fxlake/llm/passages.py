@@ -1,8 +1,8 @@
-"""Passages that occur more than once in a corpus, by walking a suffix tree.
+"""Passages that occur more than once in a corpus, by grouping hashes of words.
 
 Think of the suffix tree over the words of all documents: a passage repeats if
-its suffixes share a node that is deep enough.  The tree is never held in one
-place.  Prefixes of growing length split the suffixes into groups that shuffles
+its suffixes share a node that is deep enough.  No tree is built; hashes of
+three lengths stand for its levels.  Prefixes of growing length split the suffixes into groups that shuffles
 spread over the cluster, and only branches with several suffixes go on:
 
 1. An anchor, the phrase with the least hash in a window, opens a branch.  Equal
