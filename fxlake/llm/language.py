@@ -14,11 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlake.llm.text import present
-from fxlake.session import ship_package
+from fxlake.session import reuse, ship_package
 
 UNKNOWN = "und"
 LANGUAGES_PER_WORD = 62  # bits of a signed 64-bit slot that are used
@@ -81,9 +81,10 @@ def fit(docs: DataFrame, text: str = "text", language: str = "lang", *, n: int =
         hashes: int = 3) -> LanguageFilter:
     """Learn a filter from labelled documents.
 
-    Uses at most ``documents_per_language`` documents of each language, chosen
-    by a hash of their text; n-grams count that occur in ``least_share`` of
-    them, and in a third of the share of the language that has them most.
+    Uses at most ``documents_per_language`` different texts of each language,
+    those with the least hashes; copies count once.  N-grams count that occur
+    in ``least_share`` of them, and in a third of the share of the language
+    that has them most.
     Only the filter, whose size ``slots`` fixes, comes to the driver.  Rows
     without text or language are left out; with no row left, the filter knows
     no language.
@@ -92,14 +93,22 @@ def fit(docs: DataFrame, text: str = "text", language: str = "lang", *, n: int =
     ship_package(spark)
     labelled = docs.select(F.col(text).alias("content"), F.col(language).cast("string").alias("language")).filter(
         "content IS NOT NULL AND language IS NOT NULL")
-    sizes = {row["language"]: row["count"] for row in labelled.groupBy("language").count().collect()}
+    labelled = labelled.withColumn("place", F.xxhash64("content").bitwiseAND((1 << 62) - 1))
+    texts = reuse(labelled.select("language", "place").distinct())
+    sizes = {row["language"]: row["count"] for row in texts.groupBy("language").count().collect()}
     if not sizes:
         return LanguageFilter([], np.zeros((1, slots), dtype=np.int64), np.zeros(0), n, hashes)
     languages = sorted(sizes)
-    # A hash threshold for each language draws the sample without a sort.
-    share = F.create_map(*[F.lit(x) for name in languages
-                           for x in (name, min(1.0, documents_per_language / sizes[name]))])
-    sample = labelled.filter(F.pmod(F.xxhash64("content"), F.lit(1 << 30)) < share[F.col("language")] * (1 << 30))
+    # Only hashes a little beyond the sample's are sorted for the last one in it.
+    enough = documents_per_language + 8 * documents_per_language ** 0.5 + 8
+    near = F.create_map(*[F.lit(x) for name in languages
+                          for x in (name, int(min(1.0, enough / sizes[name]) * (1 << 62)))])
+    in_order = Window.partitionBy("language").orderBy("place")
+    drawn = reuse(texts.filter(F.col("place") <= near[F.col("language")])
+                  .withColumn("rank", F.row_number().over(in_order)).filter(F.col("rank") <= documents_per_language)
+                  .groupBy("language").agg(F.max("place").alias("last"), F.count("*").alias("drawn")))
+    sample = labelled.join(F.broadcast(drawn), "language").filter("place <= last").dropDuplicates(
+        ["language", "place"]).select("content", "language")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -107,7 +116,6 @@ def fit(docs: DataFrame, text: str = "text", language: str = "lang", *, n: int =
                 found, times = np.unique(np.concatenate([np.unique(grams(t, n)) for t in texts]), return_counts=True)
                 yield pd.DataFrame({"language": name, "gram": found.view(np.int64), "documents": times})
 
-    drawn = sample.groupBy("language").agg(F.count("*").alias("drawn"))
     frequent = (sample.mapInPandas(count, "language string, gram long, documents long")
                 .groupBy("gram", "language").agg(F.sum("documents").alias("documents"))
                 .join(F.broadcast(drawn), "language")  # a row for each language
