@@ -13,8 +13,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fxlake.llm import chat, exact, language, mixing, neighbours, packing, passages, personal_data, simhash, token_counts
-from fxlake.llm.text import WORD_PATTERN, documents, present
+from fxlake.llm import (benchmarks, chat, exact, hard_negatives, language, manifest, mixing, neighbours, packing,
+                        passages, personal_data, simhash, token_counts)
+from fxlake.llm.text import WORD_PATTERN, documents, lower_ascii, present
 from fxlake.session import reuse
 from fxlake.sources.tables import read_table
 
@@ -137,3 +138,44 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds],
                         F.sha2(joined(F.concat(*map(named, kinds))), 256).alias("base_sha256"),
                         joined(F.concat(*everything)).alias("spans"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold ten consecutive words of a benchmark item: doc_id,
+    n_words, n_hit (words inside such passages), n_items, items_sha256 (of the
+    items' ids, joined by commas) and contaminated."""
+    found = benchmarks.find_items(documents(spark, folder), read_table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.size("hits") > 0).alias("contaminated"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove each document against one digest of the corpus, and show that a
+    changed copy fails: in a third of the documents, by a checksum of doc_id,
+    A to Z arrive in lower case.  Returns doc_id, leaf, subroot (of the
+    language), root, proof_sha256, folded_root and verified."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    arrived = F.when(changed, lower_ascii(F.col("text"))).otherwise(F.col("text"))
+    rows = documents(spark, folder).select(
+        F.col("doc_id").alias("key"), F.col("lang").alias("group"), manifest.row_digest(*columns).alias("digest"),
+        manifest.row_digest(*columns[:-1], arrived).alias("received"))
+    return manifest.prove_rows(rows).select(
+        F.col("key").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root",
+        F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def hard_negative_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings that a model could mistake for an anchor's own label, for each
+    hundredth embedding and its five nearest of that label: anchor_id,
+    positive_id, rank, negative_id, positive_score and negative_score.
+
+    Components are rounded down to 256ths.  Labels hold mistakes, as those of a
+    real collection do: every seventh embedding has the next label."""
+    table = read_table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = table.filter(hard_negatives.usable(F.col("embedding"))).select(
+        "vec_id", label.alias("label"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("values"))
+    return hard_negatives.mine(rows, F.col("vec_id") % 100 == 0)
