@@ -2,9 +2,8 @@
 merge, upsert, and the daily transform cycle (refresh, merge, publish, check).
 
 The table is Parquet partitioned by month of end_date.  Writes replace only
-the months that hold changed keys (dynamic partition overwrite), so
-untouched months keep their files.  Rows to write are checkpointed first,
-which cuts their lineage from the files about to be replaced.
+the months that hold changed keys, all in one step, and untouched months keep
+their files; see :mod:`fxlake.sources.months`.
 """
 
 from __future__ import annotations
@@ -21,7 +20,8 @@ from fxlake.operators import incremental as inc
 from fxlake.operators import payloads, quality, staging
 from fxlake.session import checkpoint_dir, configure, reuse
 from fxlake.sources import tables
-from fxlake.sources.staged import PARTITION, if_exists, read_staged, with_month, write_staged
+from fxlake.sources.months import PARTITION, if_exists, view_name
+from fxlake.sources.staged import read_staged, with_month, write_staged
 
 
 def rebuild(spark: SparkSession, landed: DataFrame, staged_path: str, loaded_at=None) -> None:
@@ -34,19 +34,6 @@ def rebuild_from_quotes(spark: SparkSession, well_formed: DataFrame, staged_path
     write_staged(staging.stage_rates(well_formed, loaded_at=loaded_at), staged_path, replace_all=True)
 
 
-def write_months(spark: SparkSession, rows: DataFrame, staged_path: str, months: list[str] | None = None) -> list[str]:
-    """Replace the month partitions present in ``rows``; other months stay.
-    Returns the rewritten months (pass them when already known)."""
-    checkpoint_dir(spark)
-    frozen = reuse(with_month(rows))
-    if months is None:
-        months = sorted(r[0] for r in frozen.select(PARTITION).distinct().collect())
-    if months:
-        (frozen.hint("rebalance", PARTITION).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(staged_path))
-    return months
-
-
 def upsert_rows(spark: SparkSession, updates: DataFrame, staged_path: str) -> list[str]:
     """Upsert staged rows on (base_currency, end_date), rewriting only the
     months that hold updated keys."""
@@ -57,7 +44,7 @@ def upsert_rows(spark: SparkSession, updates: DataFrame, staged_path: str) -> li
         return []
     target = existing_staged(spark, staged_path).where(F.col(PARTITION).isin(months))
     merged = inc.upsert(target, updates.select(*target.columns))
-    return write_months(spark, merged.drop(PARTITION), staged_path, months)
+    return write_staged(merged, staged_path, replace_all=False)
 
 
 def repair_months(spark: SparkSession, goal: DataFrame, staged_path: str) -> DataFrame:
@@ -179,8 +166,7 @@ def _mart_sql(staged_path: str, as_of, days: int, keys: str, measures: list[str]
     """Query text of a mart over the trailing window of the stored table."""
     day = "current_date()" if as_of is None else f"DATE'{as_of}'"
     since = f"date_sub({day}, {days})"
-    source = staged_path.replace("`", "``")
-    return (f"SELECT {keys}, {', '.join(measures)} FROM parquet.`{source}` "
+    return (f"SELECT {keys}, {', '.join(measures)} FROM {view_name(staged_path)} "
             f"WHERE end_date >= {since} AND {PARTITION} >= date_format({since}, 'yyyy-MM') "
             f"GROUP BY {keys} ORDER BY {keys}")
 
@@ -190,8 +176,7 @@ def publish_views(spark: SparkSession, staged_path: str, as_of, trend_days: int
     """Expose both marts as views over the staged table, computed when read, with
     month partitions pruned to the window.
 
-    Views are stored as query text, so each read lists the table's files anew and
-    sees later merges.  ``lasting`` views go to the session's catalog, where other
+    Each read starts from the table's state at that moment, so it sees later merges.  ``lasting`` views go to the session's catalog, where other
     sessions find them; otherwise they are temporary.
     """
     rates = [staging.rate_column(t) for t in staging.DEFAULT_TARGETS]

@@ -17,8 +17,8 @@ The stream maintains that incrementally in ``foreachBatch``:
 * the staged table, where the keys a batch touched are restaged from the long
   table and upserted month by month.
 
-Every write is idempotent, so a replayed batch or a restart at any point
-gives the same final table.  :func:`stage_by_landing_days` computes the same
+Months are replaced in one step and every write is idempotent, so a replayed
+batch or a restart at any point gives the same final table.  :func:`stage_by_landing_days` computes the same
 table in batch.
 """
 
@@ -34,9 +34,9 @@ from fxlake.operators.incremental import DEFAULT_LOOKBACK_DAYS, EMPTY_TARGET_MAR
 from fxlake.operators.payloads import well_formed_quotes
 from fxlake.operators.revisions import QUOTE_KEY
 from fxlake.operators.staging import DEFAULT_TARGETS, period_columns, rate_column
-from fxlake.plans.staged_table import upsert_rows, write_months
+from fxlake.plans.staged_table import upsert_rows
 from fxlake.session import checkpoint_dir, reuse
-from fxlake.sources.staged import PARTITION, if_exists
+from fxlake.sources.months import PARTITION, if_exists, read_months, replace_months
 from fxlake.streaming.sources import payload_stream
 
 DAY_LOG_SCHEMA = "landed_date DATE, cutoff DATE, day_max DATE, batch_id BIGINT"
@@ -92,10 +92,10 @@ class StagingBatch:
         return {r["landed_date"]: (r["f"]["cutoff"], r["day_max"]) for r in first.collect()}
 
     def _read_long(self, spark: SparkSession, months: list[str]) -> DataFrame:
-        stored = if_exists(lambda: spark.read.schema(LONG_SCHEMA).parquet(self.long_path))
+        stored = if_exists(lambda: read_months(spark, self.long_path))
         if stored is None:
             return spark.createDataFrame([], LONG_SCHEMA)
-        return stored.where(F.col(PARTITION).isin(months))
+        return stored.where(F.col(PARTITION).isin(months)).drop("version")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -135,21 +135,13 @@ class StagingBatch:
         both = self._read_long(spark, months).unionByName(kept)
         folded = (both.groupBy(*QUOTE_KEY).agg(F.max(_rank()).alias("w"))
                   .select(*QUOTE_KEY, "w.rate", "w.api_ts", "w.payload_id", "w.landed_at"))
-        frozen = write_months_long(spark, folded, self.long_path)
+        replace_months(folded.withColumn(PARTITION, F.date_format("end_date", "yyyy-MM")), self.long_path)
         touched = kept.select("base_currency", "end_date").distinct()
-        updates = _pivot(frozen.join(touched, ["base_currency", "end_date"], "left_semi"), self.targets, None)
+        updates = _pivot(self._read_long(spark, months).join(touched, ["base_currency", "end_date"], "left_semi"),
+                         self.targets, None)
         upsert_rows(spark, updates, self.staged_path)
 
 
-def write_months_long(spark: SparkSession, long_rows: DataFrame, path: str) -> DataFrame:
-    """Replace the months of the long table present in ``long_rows`` and
-    return the written rows (checkpointed)."""
-    frozen = reuse(long_rows.withColumn(PARTITION, F.date_format("end_date", "yyyy-MM")))
-    (frozen.hint("rebalance", PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(path))
-    return frozen
-
-
 def start_stage_stream(spark: SparkSession, source: str, staged_path: str, state_path: str, checkpoint: str,
                        lookback_days: int = DEFAULT_LOOKBACK_DAYS,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -164,4 +156,4 @@ def start_stage_stream(spark: SparkSession, source: str, staged_path: str, state
 
 stream_stage = start_stage_stream
 
-__all__ = ["stage_by_landing_days", "StagingBatch", "start_stage_stream", "stream_stage", "write_months"]
+__all__ = ["stage_by_landing_days", "StagingBatch", "start_stage_stream", "stream_stage"]
