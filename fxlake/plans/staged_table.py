@@ -4,6 +4,12 @@ merge, upsert, and the daily transform cycle (refresh, merge, publish, check).
 The table is Parquet partitioned by month of end_date.  Writes replace only
 the months that hold changed keys, all in one step, and untouched months keep
 their files; see :mod:`fxlake.sources.months`.
+
+The daily cycle parses no payload file twice.  Two things are kept from run to
+run: which files have been merged, as the progress of a file stream, and the
+winning quote of each base, date and target among them.  New quotes compete with
+those winners, and recent dates are restaged from them.  That gives the same
+rows as staging all payloads anew.
 """
 
 from __future__ import annotations
@@ -18,10 +24,11 @@ from pyspark.sql import functions as F
 
 from fxlake.operators import incremental as inc
 from fxlake.operators import payloads, quality, staging
+from fxlake.operators.revisions import latest_quotes
 from fxlake.session import checkpoint_dir, configure, reuse
-from fxlake.sources import tables
-from fxlake.sources.months import PARTITION, if_exists, view_name
+from fxlake.sources.months import PARTITION, if_exists, read_months, replace_months, view_name
 from fxlake.sources.staged import read_staged, with_month, write_staged
+from fxlake.streaming.sources import payload_stream
 
 
 def rebuild(spark: SparkSession, landed: DataFrame, staged_path: str, loaded_at=None) -> None:
@@ -132,6 +139,52 @@ def merge_quotes(spark: SparkSession, well_formed: DataFrame, staged_path: str,
     return MergeRun(cutoff, months)
 
 
+def fold_quotes(spark: SparkSession, fresh: DataFrame, quotes_path: str) -> list[str]:
+    """Let well-formed quotes compete with the stored winners; returns the months
+    of the winners' table that were written.  Folding quotes again changes nothing."""
+    fresh = reuse(with_month(latest_quotes(fresh)))
+    touched = [r[PARTITION] for r in fresh.select(PARTITION).distinct().collect()]
+    if not touched:
+        return []
+    stored = if_exists(lambda: read_months(spark, quotes_path))
+    if stored is not None:
+        fresh = fresh.unionByName(stored.where(F.col(PARTITION).isin(touched)).drop("version"))
+    return replace_months(with_month(latest_quotes(fresh)), quotes_path)
+
+
+def restage_recent(spark: SparkSession, quotes_path: str, staged_path: str, lookback_days: int,
+                   loaded_at=None) -> MergeRun:
+    """Upsert the dates from the staged table's latest one minus the lookback."""
+    cutoff = inc.incremental_cutoff(if_exists(lambda: read_staged(spark, staged_path)), lookback_days)
+    winners = inc.incremental_filter(read_months(spark, quotes_path), cutoff)
+    if cutoff is not None:  # whole months before it aren't read
+        winners = winners.where(F.col(PARTITION) >= f"{cutoff:%Y-%m}")
+    return MergeRun(cutoff, upsert_rows(spark, staging.stage_rates(winners, loaded_at=loaded_at), staged_path))
+
+
+def merge_arrivals(spark: SparkSession, payload_table: str, staged_path: str, state_path: str,
+                   lookback_days: int = inc.DEFAULT_LOOKBACK_DAYS, loaded_at=None) -> MergeRun:
+    """Merge the payload files that arrived since the last run.
+
+    ``payload_table`` is a Parquet folder of payload_id, raw_data and landed_at to
+    which files are added; ``state_path`` keeps the progress and the winning
+    quotes, and belongs to one staged table.  The first run reads every file.
+    A run that stops at any point is made up for by the next one.
+    """
+    quotes_path, run = f"{state_path.rstrip('/')}/quotes", MergeRun(None, [])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        fold_quotes(session, payloads.well_formed_quotes(batch), quotes_path)
+        if if_exists(lambda: read_months(session, quotes_path)) is not None:
+            merged = restage_recent(session, quotes_path, staged_path, lookback_days, loaded_at)
+            run.cutoff, run.months = merged.cutoff, merged.months
+
+    (payload_stream(spark, payload_table).writeStream.foreachBatch(merge).trigger(availableNow=True)
+     .option("checkpointLocation", f"{state_path.rstrip('/')}/progress").start().awaitTermination())
+    return run
+
+
 @dataclass
 class TransformRun:
     merge: MergeRun
@@ -141,19 +194,18 @@ class TransformRun:
 def daily_transform(spark: SparkSession, payload_table: str, staged_path: str, run_date,
                     lookback_days: int = inc.DEFAULT_LOOKBACK_DAYS, trend_days: int = 90, summary_days: int = 30,
                     fail_on_check: bool = True, trend_view: str = "rate_trend",
-                    summary_view: str = "rate_summary") -> TransformRun:
-    """The daily cycle: refresh the landed-payload listing, merge new payloads
-    into the staged table, publish trend and summary as views computed when
-    read, then run the 18 not-null checks on what was published.
+                    summary_view: str = "rate_summary", state_path: str | None = None) -> TransformRun:
+    """The daily cycle: list the landed payloads anew, merge the new ones into the
+    staged table, publish trend and summary as views computed when read, then
+    run the 18 not-null checks on what was published.
 
-    ``payload_table`` is a Parquet folder of landed payload rows (payload_id,
-    raw_data, landed_at) to which new files are added as payloads land.
+    ``payload_table`` and ``state_path`` are those of :func:`merge_arrivals`; the
+    state is kept next to the staged table unless a path is given.
     """
     run_date = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
     configure(spark)
-    spark.catalog.refreshByPath(payload_table)
-    landed = spark.read.parquet(payload_table).select(*tables.TABLES["rate_payloads"])
-    merge = merge_increment(spark, landed, staged_path, lookback_days, run_id=f"daily-{run_date.isoformat()}")
+    merge = merge_arrivals(spark, payload_table, staged_path, state_path or f"{staged_path.rstrip('/')}-state",
+                           lookback_days)
     publish_views(spark, staged_path, run_date, trend_days, summary_days, trend_view, summary_view)
     staged = read_staged(spark, staged_path)
     checks = quality.not_null_report(staged, spark.table(trend_view), spark.table(summary_view))
