@@ -14,6 +14,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxlake.session import work_path
+
 PARTITIONS = ["year", "month", "chunk"]
 
 
@@ -45,28 +47,76 @@ def _root_path(root: str) -> str:
     return path.rstrip("/") or "/"
 
 
+# Files and folders that writers leave for themselves; they hold no payloads.
+OWN_FILES = r"_SUCCESS|_(?:started|committed)_.*|.*\._COPYING_|\..*\.crc"
+OWN_FOLDERS = r"_temporary|_spark_metadata"
+
+
+def hidden_files(spark: SparkSession, root: str) -> list[str]:
+    """Files below the root that Spark's readers leave out, because their name or a
+    folder's begins with an underscore or a dot."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, level = [], root.rstrip("/")
+    while files.globStatus(hadoop.Path(f"{level}/*")):
+        for entry in files.globStatus(hadoop.Path(f"{level}/[_.]*")):
+            name = entry.getPath().getName()
+            if entry.isFile() and not re.fullmatch(OWN_FILES, name):
+                found.append(entry.getPath().toString())
+            elif entry.isDirectory() and not re.fullmatch(OWN_FOLDERS, name):
+                inside = files.listFiles(entry.getPath(), True)
+                while inside.hasNext():
+                    path = inside.next().getPath()
+                    if not re.fullmatch(OWN_FILES, path.getName()):
+                        found.append(path.toString())
+        level += "/[^_.]*"
+    return found
+
+
+def _shown(spark: SparkSession, root: str, paths: list[str]) -> str:
+    """Copy hidden files to a work folder under names that readers accept: an
+    equals sign goes before each underscore or dot that begins a name."""
+    context = spark.sparkContext
+    hadoop, conf = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
+    folder = work_path(spark, "hidden-files")
+    for path in paths:
+        source = hadoop.Path(path)
+        below = source.toUri().getPath()[len(_root_path(root)):]
+        target = hadoop.Path(folder + re.sub(r"/(?=[_.])", "/=", below))
+        hadoop.FileUtil.copy(source.getFileSystem(conf), source, target.getFileSystem(conf), target, False, conf)
+    return folder
+
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the files below a folder with the files' paths relative to it."""
+    # The path is given as a URI, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    marker = _root_path(root) + "/"
+    return (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+            .select(F.col("value").alias("raw_data"), path.alias("path"))
+            .select("raw_data", F.substr("path", F.instr("path", marker) + len(marker)).alias("payload_id")))
+
+
 def read_raw(spark: SparkSession, root: str) -> DataFrame:
     """Every non-empty line of every file below ``root`` as a row:
     payload_id (the file path relative to the root), year, month, chunk and
-    raw_data (the line exactly).  Unparsable lines are kept."""
-    lines = (spark.read
-             .option("recursiveFileLookup", "true")
-             .option("lineSep", "\n")
-             .text(root)
-             # The path is given as a URI, in which a plus sign stands for itself.
-             .select(F.col("value").alias("raw_data"), F.url_decode(
-                 F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path")))
-    marker = _root_path(root) + "/"
-    rel = F.substr(F.col("file_path"), F.instr(F.col("file_path"), marker) + len(marker))
+    raw_data (the line exactly).  Unparsable lines are kept.
+
+    Files that Spark hides are read too, from copies; only marks and unfinished
+    files of writers are not.
+    """
+    lines, hidden = _lines(spark, root), hidden_files(spark, root)
+    if hidden:
+        shown = _lines(spark, _shown(spark, root, hidden))
+        lines = lines.unionByName(shown.withColumn("payload_id", F.regexp_replace("payload_id", "(^|/)=(?=[_.])", "$1")))
 
     def folder(name: str):
         pattern = rf"(?:^|/){name}=([^/]*)/"
-        return F.when(rel.rlike(pattern), F.regexp_extract(rel, pattern, 1))
+        return F.when(F.col("payload_id").rlike(pattern), F.regexp_extract("payload_id", pattern, 1))
 
-    return (lines
-            .where(F.length("raw_data") > 0)
-            .select(rel.alias("payload_id"), folder("year").alias("year"), folder("month").alias("month"),
-                    folder("chunk").alias("chunk"), "raw_data"))
+    return lines.where(F.length("raw_data") > 0).select(
+        "payload_id", folder("year").alias("year"), folder("month").alias("month"), folder("chunk").alias("chunk"),
+        "raw_data")
 
 
 def refresh_raw(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:

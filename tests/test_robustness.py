@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fxlake.functions.dates import parse_api_timestamp
 from fxlake.operators import requests, responses
 from fxlake.plans import staged_table
-from fxlake.sources.raw import read_raw
+from fxlake.sources.raw import read_raw, refresh_raw
 
 DAY = dt.date(2025, 3, 1)
 
@@ -43,6 +43,32 @@ def test_raw_paths_with_spaces_and_signs(spark, scratch):
     assert {r.payload_id for r in read_raw(spark, root).collect()} == {"day one.json", "a+b%.json"}
 
 
+def test_every_raw_file_is_read_but_writers_own(spark, scratch):
+    root = os.path.join(scratch, "raw zone")
+    files = ["_late.json", ".kept.json", "year=2025/month=03/chunk=a/_b+c d.json", "_by hand/x/_y.json", "plain.json",
+             "_by hand/plain.json"]
+    own = ["_SUCCESS", "_temporary/0/part-0", "year=2025/month=03/_committed_12", "part-1._COPYING_", "_by hand/_SUCCESS"]
+    for name in files + own:
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as file:
+            file.write(f'{{"file":"{name}"}}\n\n')
+    rows = {r.payload_id: r for r in read_raw(spark, root).collect()}
+    assert sorted(rows) == sorted(files)
+    assert all(row.raw_data == f'{{"file":"{name}"}}' for name, row in rows.items())
+    assert rows[files[2]].chunk == "a" and rows["_late.json"].year is None
+
+
+def test_refreshed_raw_rows(spark, scratch):
+    root = os.path.join(scratch, "raw")
+    os.makedirs(root)
+    for count, name in enumerate(("first.json", "second.json"), 1):
+        with open(os.path.join(root, name), "w") as file:
+            file.write(f"{name}\n")
+        found = refresh_raw(spark, root).collect()
+        assert sorted((r.payload_id, r.raw_data) for r in found) == [(n, n) for n in ("first.json", "second.json")[:count]]
+
+
 def staged_rows(spark, *rows):
     return spark.createDataFrame(
         [(day, day, base, rate, rate, rate, None) for day, base, rate in rows],
