@@ -1,8 +1,8 @@
 """Parallel API fetch of planned chunks.
 
 Chunks are spread over ``concurrency`` partitions and each partition calls the
-transport for its chunks in Arrow batches (``mapInPandas``); the number of
-partitions caps how many calls run at once.  A call is retried on a transport
+transport for one chunk after the other; the number of partitions caps how many
+calls run at once.  A call is retried on a transport
 exception and on every error class of the response rules, with a fixed delay,
 up to ``attempts`` times; accepted and skipped responses are final.  Every
 attempt is returned as a row of the API call log, and the last attempt of each
@@ -95,36 +95,38 @@ def http_transport(url: str, access_key: str | None = None, timeout: float = 30.
     return call
 
 
+def call_chunk(chunk: dict, transport: Transport, attempts: int, delay: float) -> Iterator[dict]:
+    """Call the API for one chunk until an answer is final, one attempt at a time."""
+    for attempt in range(1, attempts + 1):
+        fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        try:
+            status, body = transport(chunk)
+            failed = needs_retry(status, body)
+        except Exception:
+            status, body, failed = None, None, True
+        final = not failed or attempt == attempts
+        yield {"attempt": attempt, "http_status": status, "body": body,
+               "is_json": _strict_json(body)[0] if body is not None else None, "fetched_at": fetched_at, "final": final}
+        if final:
+            return
+        if delay:
+            time.sleep(delay)
+
+
 def fetch_log(chunks: DataFrame, transport: Transport, attempts: int = 3, delay: float = 1.5,
               concurrency: int | None = None) -> DataFrame:
-    """Call the API for every chunk; one output row per attempt."""
+    """Call the API for every chunk; one output row per attempt.  Each row is handed
+    over before the next call, so a task never holds more than one body."""
     ship_package(chunks.sparkSession)
     spread = chunks.repartition(concurrency) if concurrency else chunks
     schema = T.StructType(list(chunks.schema.fields) + LOG_FIELDS)
-    columns = list(chunks.columns)
+    columns = [f.name for f in schema.fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for record in batch.to_dict("records"):
-                for attempt in range(1, attempts + 1):
-                    fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                    try:
-                        status, body = transport(record)
-                        failed = needs_retry(status, body)
-                    except Exception:
-                        status, body, failed = None, None, True
-                    last = (not failed) or attempt == attempts
-                    row = {c: record[c] for c in columns}
-                    row.update(attempt=attempt, http_status=status, body=body,
-                               is_json=_strict_json(body)[0] if body is not None else None,
-                               fetched_at=fetched_at, final=last)
-                    out.append(row)
-                    if last:
-                        break
-                    if delay:
-                        time.sleep(delay)
-            yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
+            for chunk in batch.to_dict("records"):
+                for call in call_chunk(chunk, transport, attempts, delay):
+                    yield pd.DataFrame([chunk | call], columns=columns)
 
     return spread.mapInPandas(run, schema)
 
