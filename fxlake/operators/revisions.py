@@ -11,7 +11,7 @@ repeat or partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUOTE_KEY = ["base_currency", "end_date", "target_currency"]
@@ -49,6 +49,25 @@ def latest_quotes(well_formed: DataFrame) -> DataFrame:
     return won.select(*QUOTE_KEY, "rate", "api_ts", "payload_id")
 
 
+def revision_periods(well_formed: DataFrame) -> DataFrame:
+    """Every quote that was ever the winning revision of its key, with the period
+    in which it was, by the landing times of payloads.
+
+    Columns: base_currency, end_date, target_currency, known_from, known_to (NULL
+    while nothing has replaced it), rate, api_ts, payload_id.  A key's periods
+    follow each other without gap.
+    """
+    # One row for each key and landing time that brings a winner of its own.
+    landed = well_formed.groupBy(*QUOTE_KEY, F.col("landed_at").alias("known_from")).agg(
+        F.max(revision_rank()).alias("w"))
+    by_landing = Window.partitionBy(*QUOTE_KEY).orderBy("known_from")
+    won = (landed.withColumn("w", F.max("w").over(by_landing))
+           .withColumn("before", F.lag("w").over(by_landing))
+           .where(~F.col("w").eqNullSafe(F.col("before"))))
+    return won.select(*QUOTE_KEY, "known_from", F.lead("known_from").over(by_landing).alias("known_to"),
+                      "w.rate", "w.api_ts", "w.payload_id")
+
+
 def quote_revision_stats(well_formed: DataFrame) -> DataFrame:
     """How much each rate was revised, next to the chosen value."""
     stats = well_formed.groupBy(*QUOTE_KEY).agg(

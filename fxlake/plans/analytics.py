@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fxlake.operators import analytics as an
-from fxlake.operators import conversion, payloads, revisions, staging
+from fxlake.operators import booking, conversion, payloads, revisions, staging
 from fxlake.plans.rates import AS_OF
 from fxlake.session import configure, reuse
 from fxlake.sources import tables
@@ -115,6 +115,28 @@ def rate_conversion(spark: SparkSession, folder: str) -> DataFrame:
                                             "converted")
 
 
+def conversion_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product price as booked when it was recorded next to today's conversion,
+    to show which amounts later corrections and backfills would change."""
+    configure(spark)
+    prices = tables.read_table(spark, folder, "product_prices")
+    quotes = reuse(payloads.well_formed_quotes(tables.rate_payloads_spread(spark, folder)))
+    return booking.restatements(booking.book_prices(prices, quotes),
+                                conversion.convert_prices(prices, revisions.latest_quotes(quotes)))
+
+
+def consensus_currency_values(spark: SparkSession, folder: str) -> DataFrame:
+    """One consistent value per currency and date, fitted to the quotes of all bases."""
+    from fxlake.operators.graph import consensus_currency_values as consensus
+    return consensus(_latest(spark, folder))
+
+
+def rate_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rate's revisions with the period in which each was the known one."""
+    configure(spark)
+    return revisions.revision_periods(payloads.well_formed_quotes(tables.rate_payloads_spread(spark, folder)))
+
+
 def price_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each converted price's change comes from the price and how much from the rate."""
     return conversion.price_change_drivers(_converted(spark, folder))

@@ -198,3 +198,31 @@ def test_anomaly_model_flags_injected_jump(spark):
     flagged = {r.end_date for r in scored if r.is_anomaly}
     assert D(2025, 1, 1) + dt.timedelta(days=70) in flagged
     assert len(flagged) <= 2
+
+
+def test_consensus_values_fit_all_quotes(spark):
+    import numpy as np
+    from fxlake.operators.graph import consensus_currency_values
+
+    day = dt.date(2025, 3, 1)
+    rng = np.random.default_rng(2)
+    worth = {"USD": 1.0, "EUR": 1.1, "JPY": 0.007, "GBP": 1.3, "INR": 0.012}
+    quotes = [(a, day, b, float(worth[a] / worth[b] * rng.uniform(0.9, 1.1))) for a in worth for b in worth
+              if a != b and rng.random() < 0.6]
+    exact = [("CHF", day, "AUD", 1.5), ("AUD", day, "NZD", 1.1), ("CHF", day, "NZD", 1.65), ("AUD", day, "AUD", 9.0),
+             ("", day, "USD", 3.0), ("USD", day, "CHF", -1.0)]
+    rows = consensus_currency_values(spark.createDataFrame(
+        quotes + exact, "base_currency string, end_date date, target_currency string, rate double")).collect()
+    found = {r.currency: r for r in rows}
+    assert set(found) == set(worth) | {"CHF", "AUD", "NZD"}
+    assert (found["AUD"].anchor, found["AUD"].value, found["AUD"].quotes) == ("AUD", 1.0, 2)
+    assert np.isclose(found["CHF"].value, 1.5) and np.isclose(found["NZD"].value, 1 / 1.1)
+
+    def misfit(values):
+        return sum((np.log(r) - np.log(values[a] / values[b])) ** 2 for a, _, b, r in quotes)
+
+    values = {c: found[c].value for c in worth}
+    assert values["USD"] == 1.0 and all(found[c].anchor == "USD" for c in worth)
+    for code in set(worth) - {"USD"}:  # any step away fits worse
+        for step in (0.9999, 1.0001):
+            assert misfit(values | {code: values[code] * step}) > misfit(values)
