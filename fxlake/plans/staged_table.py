@@ -26,6 +26,7 @@ from fxlake.operators import incremental as inc
 from fxlake.operators import payloads, quality, staging
 from fxlake.operators.revisions import latest_quotes
 from fxlake.session import checkpoint_dir, configure, reuse
+from fxlake.sources import tables
 from fxlake.sources.months import PARTITION, if_exists, read_months, replace_months, view_name
 from fxlake.sources.staged import read_staged, with_month, write_staged
 from fxlake.streaming.sources import payload_stream
@@ -175,7 +176,7 @@ def merge_arrivals(spark: SparkSession, payload_table: str, staged_path: str, st
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        fold_quotes(session, payloads.well_formed_quotes(batch), quotes_path)
+        fold_quotes(session, payloads.well_formed_quotes(tables.spread(batch)), quotes_path)
         if if_exists(lambda: read_months(session, quotes_path)) is not None:
             merged = restage_recent(session, quotes_path, staged_path, lookback_days, loaded_at)
             run.cutoff, run.months = merged.cutoff, merged.months
