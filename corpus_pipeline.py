@@ -7,6 +7,8 @@ the last return rows with the columns of the input.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,28 @@ from fxlake.llm.text import documents
 from fxlake.session import work_path
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter.  Others stay, also where no language is
-    known because no document to learn from has a label."""
+def aside(docs: DataFrame, *names: str) -> DataFrame:
+    """Give columns of the documents other names while a stage adds its own."""
+    return docs.withColumnsRenamed({name: f"_own_{name}" for name in names})
+
+
+def restored(docs: DataFrame, columns: list[str], *names: str) -> DataFrame:
+    """The documents' columns under their names again, without those of the stage."""
+    return docs.drop(*names).withColumnsRenamed({f"_own_{name}": name for name in names}).select(*columns)
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str,
+                         wanted: Collection[str] | None = None) -> DataFrame:
+    """Drop documents without any letter and, where languages are ``wanted``, those
+    predicted to be in another one.  Without labels to learn from no language is
+    known, and documents with letters stay."""
+    added = ["held_out", "lang_pred", "score"]
+    found = jobs.identify_languages(aside(docs, *added))
     known = F.col("lang_pred") != language.UNKNOWN
-    return jobs.identify_languages(docs).filter(known | F.col("text").rlike(r"\p{L}")).select(*docs.columns)
+    kept = found.filter(known | F.col("text").rlike(r"\p{L}"))
+    if wanted is not None:
+        kept = kept.filter(~known | F.col("lang_pred").isin(*wanted))
+    return restored(kept, docs.columns, *added)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +53,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    mixed = jobs.mix_sources(docs.withColumn("size", jobs.word_count()))
-    return mixing.repeat(mixed).select(*docs.columns)
+    added = ["size", "source_size", "target", "copies"]
+    mixed = jobs.mix_sources(aside(docs, *added).withColumn("size", jobs.word_count()))
+    return restored(mixing.repeat(mixed), docs.columns, *added)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
