@@ -18,9 +18,14 @@ NAMELESS = "unknown"
 PART_TURNS = 512
 
 
+def _plain(text: Column) -> Column:
+    """Text in which a space breaks the marks, so that it can't begin or end a turn."""
+    return F.regexp_replace(text, r"<\|(?=im_(?:start|end)\|>)", "<| ")
+
+
 def _name(role: Column) -> Column:
     """A speaker's name, in one line; null and blank roles have none."""
-    name = F.trim(F.regexp_replace(role.cast("string"), r"\s+", " "))
+    name = F.trim(F.regexp_replace(_plain(role.cast("string")), r"\s+", " "))
     return F.when(name != "", name)
 
 
@@ -39,17 +44,19 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     words and the mark that ends them.  Parts of a conversation, joined in
     order, are its whole dialogue.
 
-    Messages follow their turn number; ties follow role and text, and exact
-    repeats of a message count once.  The system and speakers without a name
+    Messages follow their turn number; ties follow role and text.  Exact repeats of
+    a message with a turn number count once; without one they are messages of
+    their own.  Marks of turns inside a text are broken by a space.  The system and speakers without a name
     take no perspective, so a conversation with nobody else gives no row.  A
     null text is an empty message.
     """
     messages = turns.select(
         F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), _name(F.col(role)).alias("speaker"),
-        F.coalesce(F.col(text), F.lit("")).alias("text"),
+        F.coalesce(_plain(F.col(text)), F.lit("")).alias("text"),
         F.coalesce(F.floor(F.col(turn) / part_turns), F.lit(-1)).cast("long").alias("part"))
-    parts = messages.groupBy("conversation", "part").agg(
-        F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("messages"))
+    message, numbered = F.struct("turn", "speaker", "text"), F.col("turn").isNotNull()
+    parts = messages.groupBy("conversation", "part").agg(F.sort_array(F.concat(
+        F.collect_set(F.when(numbered, message)), F.collect_list(F.when(~numbered, message)))).alias("messages"))
     speakers = messages.filter(F.col("speaker") != SYSTEM).select(
         F.col("conversation").alias("of"), F.col("speaker").alias("participant")).distinct()
     views = parts.join(speakers, parts["conversation"].eqNullSafe(speakers["of"]))
