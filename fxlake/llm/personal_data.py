@@ -3,8 +3,9 @@
 Strict patterns give the base spans, which always stay.  Loose generators
 propose further spans, which may overlap; boosted trees score them by their
 format and by the text around them, and those above a calibrated threshold are
-added.  The trees learn from the base spans: as they are and rewritten in ways
-that the patterns miss, against everything else that the generators propose.
+added.  The trees learn from the base spans and from made-up examples, written
+after words of the corpus: personal data in forms that the patterns miss, and
+harmless numbers and notes.  Candidates that nobody has judged teach nothing.
 
 All steps are column expressions and Spark ML on whole texts.
 """
@@ -38,6 +39,7 @@ LOOSE = {
               r"(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]{1,63}+){1,8}+"),
     "number": r"(?<![A-Za-z0-9])[+(]?[0-9](?:[ ().-]{0,3}+[0-9]){6,18}+(?![A-Za-z0-9])",
 }
+DATE = r"^(?:(?:19|20)[0-9]{2}[-. ][01][0-9][-. ][0-3][0-9]|[0-3]?[0-9][-. ][01]?[0-9][-. ](?:19|20)[0-9]{2})(?![0-9])"
 # What a text must contain for a pattern to be worth trying.
 HINTS = {"email": "@|[(\\[]at[)\\]]", "number": "[0-9][ ().-]{0,3}[0-9][ ().-]{0,3}[0-9][ ().-]{0,3}[0-9]"}
 
@@ -103,6 +105,7 @@ def features(found: Column, before: Column) -> dict[str, Column]:
         "separators": F.regexp_count(found, F.lit("[ -]")), "groups": F.regexp_count(found, F.lit("[0-9]+")),
         "letters": F.regexp_count(found, F.lit("[A-Za-z]")), "plus": found.startswith("+"),
         "brackets": found.contains("("), "at": found.rlike(r"@|[(\[]at[)\]]"), "octets": valid("ip", found),
+        "date": found.rlike(DATE),
         "luhn": passes_luhn(digits) & (F.length(digits) >= 13),
         "mail_before": says("mail|contact|write"), "phone_before": says("phone|call|tel|fax|mobile"),
         "card_before": says("card|visa|credit|payment"), "touches": before.rlike("[0-9=:#/_-]$"),
@@ -124,23 +127,57 @@ def _score(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=inputs, outputCol="features").transform(named).drop(*inputs)
 
 
-def train(candidates: DataFrame, rows: int = TRAINING_ROWS,
-          precision: float = PRECISION) -> tuple[GBTClassificationModel | None, float]:
+# Made-up examples; each # becomes a digit.  First what comes before them, then
+# their forms.
+PERSONAL = {
+    "phone": (["call me on ", "phone: ", "tel. ", "my mobile is ", "fax ", "please call ", ""],
+              ["###-###-####", "(###) ###-####", "### ### ####", "###.###.####", "0### ######", "0## #### ####", "(0##) ### ## ##"]),
+    "email": (["mail ", "write to ", "contact: ", "my e-mail is ", "ask ", ""],
+              ["ana.b (at) example (dot) org", "bo## [at] mail [dot] example [dot] com", "c.dee @ example.net",
+               "info(at)example(dot)co(dot)uk", "eve# @ post . example . org"]),
+}
+HARMLESS = {
+    "number": (["on ", "since ", "version ", "order ", "id=", "no. ", "total ", "page ", "isbn ", "in ", "about ", ""],
+               ["20##-0#-1#", "20##-0#-1# 1#", "20##-0#-1# 1# 2#", "1#.0#.20## - 2#.0#.20##", "#########", "##########", "############", "# ### ###",
+                "## ### ###", "#.#######", "978-#-####-####-#", "##.## ##.## ##.##", "####-####", "#### #### ## ##"]),
+    "rate": (["buy ", "sold ", "score ", ""], ["# @ #.##", "## @ ###.##", "## @ 1.#.#", "v# @ 2.#"]),
+}
+MADE_UP = 4000
+CONTEXTS = 200
+
+
+def made_up(contexts: DataFrame, rows: int = MADE_UP, seed: int = 0) -> DataFrame:
+    """Examples with found, before and label (1 for personal data), half of each.
+    ``contexts`` has real text in ``before``, of which at most CONTEXTS are used."""
+    drawn = contexts.select("before").distinct().orderBy(F.xxhash64("before"), "before").limit(CONTEXTS).collect()
+    real = F.array(*[F.lit(r["before"] or "") for r in drawn] or [F.lit("")])
+
+    def draw(values: Column, name: str) -> Column:
+        return F.element_at(values, (F.pmod(F.xxhash64("id", F.lit(name), F.lit(seed)), F.size(values)) + 1).cast("int"))
+
+    def examples(label: float, groups: dict) -> DataFrame:
+        texts = F.array(*[F.struct(F.array(*map(F.lit, before)).alias("before"), F.array(*map(F.lit, forms)).alias("forms"))
+                          for before, forms in groups.values()])
+        chosen = contexts.sparkSession.range(rows // 2).withColumn("group", draw(texts, f"group{label}"))
+        digits = F.transform(F.split(draw(F.col("group.forms"), "form"), ""), lambda c, i: F.when(
+            c == "#", F.pmod(F.xxhash64("id", i, F.lit(seed)), F.lit(10)).cast("string")).otherwise(c))
+        before = F.concat(draw(real, "context"), F.lit(" "), draw(F.col("group.before"), "before"))
+        return chosen.select(F.array_join(digits, "").alias("found"), F.right(before, F.lit(CONTEXT)).alias("before"),
+                             F.lit(label).alias("label"))
+
+    return examples(1.0, PERSONAL).union(examples(0.0, HARMLESS))
+
+
+def train(base: DataFrame, rows: int = TRAINING_ROWS, precision: float = PRECISION) -> tuple[GBTClassificationModel, float]:
     """Fit the trees and calibrate the score from which a candidate is added.
 
-    ``candidates`` has found, before and is_base.  At most ``rows`` of them are
-    used, chosen by hash, a third of which only sets the threshold: the lowest
-    score from which ``precision`` of the candidates are personal data.  Without
-    both kinds of examples there is no model, and nothing is added.
+    ``base`` has found and before of the base spans, of which at most ``rows``
+    distinct ones are used, chosen by hash.  A third of all examples only sets the
+    threshold: the lowest score from which ``precision`` of them are personal data.
     """
-    examples = candidates.select("found", "before", F.col("is_base").cast("double").alias("label")).distinct()
-    drawn = reuse(examples.orderBy(F.xxhash64("found", "before"), "found", "before", "label").limit(rows))
-    # The same data as a pattern would miss it: written out, or without a plus.
-    rewritten = drawn.filter("label = 1").withColumn("found", F.regexp_replace(F.regexp_replace(
-        F.regexp_replace("found", "@", " (at) "), r"^\+[0-9]+ ?", ""), r"\) ", ")-"))
-    learned = reuse(_score(drawn.union(rewritten)).withColumn("part", F.pmod(F.xxhash64("found"), F.lit(3))))
-    if learned.filter("part > 0").select("label").distinct().count() < 2:
-        return None, 1.0
+    drawn = reuse(base.select("found", "before").distinct().orderBy(F.xxhash64("found", "before"), "found", "before").limit(rows))
+    learned = reuse(_score(drawn.withColumn("label", F.lit(1.0)).union(made_up(drawn))).withColumn(
+        "part", F.pmod(F.xxhash64("found"), F.lit(3))))
     model = GBTClassifier(maxDepth=4, maxIter=10, seed=1).fit(learned.filter("part > 0"))
     steps = model.transform(learned.filter("part = 0")).groupBy(
         F.floor(vector_to_array("probability")[1] * 100).alias("step")).agg(
@@ -184,17 +221,13 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     spans = reuse(found.select(
         "row", "key", *KINDS, F.transform(base, described).alias("base"),
         F.filter(proposals, lambda p: ~F.exists(base, lambda b: _overlap(p, b))).alias("proposals")))
-    examples = spans.select(F.explode("base").alias("s"), F.lit(True).alias("is_base")).union(
-        spans.select(F.explode("proposals").alias("s"), F.lit(False).alias("is_base")))
-    model, threshold = train(examples.select("s.found", "s.before", "is_base"))
+    model, threshold = train(spans.select(F.explode("base").alias("s")).select("s.found", "s.before"))
 
     def places(kind: str) -> Column:
         return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"))).alias(kind)
 
     result = spans.select("row", F.col("key").alias(key), *[places(kind) for kind in KINDS])
     none = F.array().cast("array<struct<kind:string,start:int,stop:int>>")
-    if model is None:
-        return result.withColumn("added", none).drop("row")
     scored = model.transform(_score(spans.select("row", F.explode("proposals").alias("s")).select("row", "s.*")))
     added = scored.filter(vector_to_array("probability")[1] >= threshold).groupBy("row").agg(F.sort_array(
         F.collect_list(F.struct(_kind(F.col("found")).alias("kind"), "start", "stop"))).alias("added"))

@@ -168,3 +168,24 @@ def test_base_spans_equal_the_plain_patterns(spark, with_examples):
             assert [tuple(s) for s in found[i][kind]] == wanted
         base = [tuple(s) for kind in PLAIN for s in found[i][kind]]
         assert not any(a.start < stop and start < a.stop for a in found[i].added for start, stop in base)
+
+
+# Made up, in forms and sentences that the training examples don't have.
+UNSEEN_PERSONAL = [
+    "Dial 555-867-5309 tonight", "our telephone (212) 555 0147 is free", "ring me: 415.555.0132", "text 303 555 0199 now",
+    "his number, 0171 555 230, changed", "joe.public (at) sample (dot) com knows", "send it to kim[at]sample[dot]org please",
+    "lee @ sample.edu answers", "or x.y (at) mail.sample (dot) net", "after hours 646-555-0175", "Phone 0441 555 982",
+    "reach z9 [at] host [dot] info"]
+UNSEEN_HARMLESS = [
+    "born 1984-07-12 in town", "from 03.05.2021 - 04.06.2021 closed", "article 8842190073 sold out", "weighs 12 500 000 tons",
+    "pi is 3.14159265", "9 @ 4.75 each", "built 2019-11-30 08 early", "see 978-0-3064-0615-7 there", "code 771209348812",
+    "between 1500 1600 1700 1800", "row 20 21 22 23 24", "about 7 800 000 people"]
+
+
+def test_unseen_forms_of_personal_data_are_told_from_harmless_numbers(spark):
+    texts = UNSEEN_PERSONAL + UNSEEN_HARMLESS
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    marked = {texts[r.doc_id] for r in personal_data.find_personal_data(docs).collect() if r.added}
+    right = len(marked & set(UNSEEN_PERSONAL))
+    assert right >= 0.8 * len(UNSEEN_PERSONAL), set(UNSEEN_PERSONAL) - marked
+    assert right >= 0.9 * len(marked), marked & set(UNSEEN_HARMLESS)
