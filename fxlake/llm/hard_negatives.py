@@ -162,7 +162,8 @@ def mine(table: DataFrame, is_anchor: Column, positives: int = 5, negatives: int
     asking = max(-(-asked // in_block), 1)
 
     def dealt(frame: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
-        return frame.select("*", F.pmod(F.xxhash64("id"), F.lit(count).cast("long")).alias(own), F.explode(
+        # Aliases keep anchors and vectors apart, which come from the same rows.
+        return frame.select(*[F.col(c).alias(c) for c in frame.columns], F.pmod(F.xxhash64("id"), F.lit(count).cast("long")).alias(own), F.explode(
             F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other))
 
     pair = ["anchor_block", "vector_block"]

@@ -132,4 +132,6 @@ def test_hard_negatives_of_embeddings(spark, small):
              (r.label + 1) % 10 if r.vec_id % 7 == 0 else r.label)
             for r in spark.read.parquet(f"{small}/embeddings.parquet").collect()]
     expected = all_pairs(rows, {r[0] for r in rows if r[0] % 100 == 0})
-    assert expected and sorted(map(tuple, jobs.hard_negative_embeddings(spark, small).collect())) == expected
+    found = jobs.hard_negative_embeddings(spark, small)
+    assert expected and sorted(map(tuple, found.collect())) == expected
+    assert found.count() == len(expected)  # also where no column is read
