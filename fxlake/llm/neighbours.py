@@ -26,10 +26,10 @@ from fxlake.session import reuse, ship_package
 
 NEIGHBOURS = 24
 STARTS = 16  # sets of random planes that the first lists come from
-BLOCK = 4096
-STRIP = 512  # vectors of a block that are compared with all of it at once
+BLOCK = 512  # vectors that the first lists compare with each other; blocks hold up to twice as many
 SETTLED = 0.02  # share of links that a last round may still change
 CHECKED = 200  # queries that are also answered exactly, to measure recall
+STRIP = 512  # vectors that are compared with many others at once
 RECALL = 0.95  # share of their true neighbours that a search must find
 LINK = np.dtype([("b", "<i8"), ("score", "<f4")])
 
@@ -138,12 +138,12 @@ def _compare(groups: DataFrame, count: int) -> DataFrame:
     return groups.select("members.id", "members.unit", "members.worst").mapInPandas(compare, "a long, links binary").withColumn("old", F.lit(False))
 
 
-def first_lists(vectors: DataFrame, dimensions: int, total: int, count: int, seed: int) -> DataFrame:
+def first_lists(vectors: DataFrame, dimensions: int, total: int, count: int, seed: int, block: int = BLOCK) -> DataFrame:
     """Lists to start from: vectors on the same side of random planes are
     compared in blocks of bounded size, for several sets of planes.  Each plane
     halves the table, be it ever so lopsided.  One more set has no planes: it
     compares every vector with a random block, so that none is left alone."""
-    bits = max(0, (total // BLOCK).bit_length())
+    bits = max(0, (total // block).bit_length())
     planes = np.random.default_rng(seed).standard_normal((STARTS if bits else 0, bits, dimensions)).astype(np.float32)
     some = _matrix([r["unit"] for r in vectors.orderBy(F.xxhash64("id")).limit(1000).collect()]) if bits else None
     middles = [np.median(some @ directions.T, axis=0) for directions in planes]
@@ -159,19 +159,20 @@ def first_lists(vectors: DataFrame, dimensions: int, total: int, count: int, see
 
     cells = vectors.mapInPandas(place, "start int, cell long, id long, unit binary")
     # Crowded cells are dealt into several blocks, so that none outgrows a task.
-    sizes = reuse(cells.groupBy("start", "cell").agg(F.ceil(F.count("*") / (2 * BLOCK)).alias("blocks")))
+    sizes = reuse(cells.groupBy("start", "cell").agg(F.ceil(F.count("*") / (2 * block)).alias("blocks")))
     blocks = cells.join(F.broadcast(sizes), ["start", "cell"]).groupBy(
         "start", "cell", F.pmod(F.xxhash64("id", "start"), "blocks").alias("block")).agg(
         F.collect_list(F.struct("id", "unit", F.lit(-2.0).cast("float").alias("worst"))).alias("members"))
     return _nearest(_compare(blocks, count), count)
 
 
-def build_graph(vectors: DataFrame, dimensions: int, count: int = NEIGHBOURS, seed: int = 0) -> DataFrame:
+def build_graph(vectors: DataFrame, dimensions: int, count: int = NEIGHBOURS, seed: int = 0,
+                block: int = BLOCK) -> DataFrame:
     """NN-descent over distinct vectors (id, unit), until a round changes few
     links; returns a, b and score for the nearest ``count`` found of each a."""
     total = vectors.count()
-    lists = reuse(first_lists(vectors, dimensions, total, count, seed))
-    while total > 2 * BLOCK:  # up to there, all have been compared with all
+    lists = reuse(first_lists(vectors, dimensions, total, count, seed, block))
+    while True:
         # A vector brings together its own list and the nearest that list it.
         graph = _pairs(lists)
         around = graph.select(F.col("a").alias("middle"), F.col("b").alias("id")).union(
@@ -221,10 +222,10 @@ def exact_lists(distinct: DataFrame, queries: DataFrame, count: int) -> DataFram
 def search(graph: DataFrame, distinct: DataFrame, vectors: DataFrame, queries: DataFrame, count: int) -> DataFrame:
     """Greedy search for each query (id), a vector of the graph: start from its
     own list and, step by step, look at the lists of the best found so far, of
-    twice as many each time.  Some queries are answered exactly too; the search
-    ends when it has found enough of their true neighbours.  Where the graph
-    doesn't lead there for less than the work of comparing each query with all
-    vectors, that is done.  Returns a (the query) and b."""
+    twice as many each time.  Where the lists lead to nothing new, random vectors
+    are new starts.  Some queries are answered exactly too; the search ends when
+    it has found enough of their true neighbours, at the latest when it would
+    hold every vector.  Returns a (the query) and b."""
     checked = queries.orderBy(F.xxhash64("id"), "id").limit(CHECKED)
     truth = exact_lists(distinct, checked, count)
     least, total = RECALL * truth.count(), vectors.count()
@@ -242,14 +243,17 @@ def search(graph: DataFrame, distinct: DataFrame, vectors: DataFrame, queries: D
     beam, links = NEIGHBOURS, None
     while found.join(F.broadcast(truth), ["a", "b"]).count() < least:
         beam *= 2
-        if beam * NEIGHBOURS >= total or found.filter("fresh").isEmpty():
+        if beam >= total:
             return exact_lists(distinct, queries, count)
         if links is None:
             links = reuse(graph.select(F.col("a").alias("b"), F.col("b").alias("next")).union(
                 _listing(graph, NEIGHBOURS).select("b", F.col("a").alias("next"))).distinct())
         # Only what the last step found leads on to something new.
-        reached = found.filter("fresh").join(links, "b").select("a", F.col("next").alias("b")).filter(
-            "a != b").distinct().join(found.select("a", "b"), ["a", "b"], "left_anti")
+        reached = found.filter("fresh").join(links, "b").select("a", F.col("next").alias("b"))
+        if found.filter("fresh").isEmpty():
+            starts = [r["id"] for r in vectors.orderBy(F.xxhash64("id", F.lit(beam))).limit(STRIP).collect()]
+            reached = own.select("a", F.explode(F.lit(starts)).alias("b"))
+        reached = reached.filter("a != b").distinct().join(found.select("a", "b"), ["a", "b"], "left_anti")
         scored = reached.join(others, "b").join(own, "a").select("a", "b", "own", "unit").mapInPandas(
             score, "a long, b long, score float")
         found = reuse(found.withColumn("fresh", F.lit(False)).union(scored.withColumn("fresh", F.lit(True))).withColumn(
