@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fxlake.operators import analytics as an
@@ -137,6 +139,13 @@ def rate_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     return revisions.revision_periods(payloads.well_formed_quotes(tables.rate_payloads_spread(spark, folder)))
 
 
+def catalogue_value_by_currency(spark: SparkSession, folder: str, first: dt.date = dt.date(2023, 1, 31),
+                                last: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """The product catalogue in US dollars at each month's end, by the currency of the prices."""
+    return conversion.catalogue_values(tables.read_table(spark, folder, "product_prices"), _latest(spark, folder),
+                                       first, last)
+
+
 def price_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each converted price's change comes from the price and how much from the rate."""
     return conversion.price_change_drivers(_converted(spark, folder))

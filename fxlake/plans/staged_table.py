@@ -80,9 +80,35 @@ def repair_months(spark: SparkSession, goal: DataFrame, staged_path: str) -> Dat
         F.bool_or(F.col("added") | F.col("changed")).alias("rewritten"))
 
 
+def stored_targets(spark: SparkSession, staged_path: str) -> tuple[str, ...]:
+    """The target currencies whose rates the staged table holds, the usual ones
+    where there is no table yet."""
+    stored = if_exists(lambda: read_months(spark, staged_path))
+    names = [] if stored is None else [c for c in stored.columns if c.endswith("_rate")]
+    return tuple(c.removesuffix("_rate").upper() for c in names) or staging.DEFAULT_TARGETS
+
+
+def add_target(spark: SparkSession, well_formed: DataFrame, staged_path: str, target: str) -> bool:
+    """Add a target currency to a staged table in use, filled for all stored dates.
+
+    ``well_formed`` are the quotes that the table was staged from.  Rows and other
+    rates stay as they are; rows without such a quote get NULL.  The table changes
+    in one step, and readers of the other rates notice nothing.  Later merges
+    stage the new rate too.  Returns False where the table has the rate already.
+    """
+    held = stored_targets(spark, staged_path)
+    if target in held:
+        return False
+    rates = staging.stage_rates(well_formed.where(F.col("target_currency") == target), (target,)).select(
+        *staging.STAGED_KEY, staging.rate_column(target))
+    rows = read_staged(spark, staged_path, held).join(rates, staging.STAGED_KEY, "left")
+    write_staged(rows.select(*staging.staged_columns((*held, target))), staged_path, replace_all=True)
+    return True
+
+
 def existing_staged(spark: SparkSession, staged_path: str) -> DataFrame:
     """The staged table with its month column; an empty table when none exists yet."""
-    stored = if_exists(lambda: read_staged(spark, staged_path, keep_month=True))
+    stored = if_exists(lambda: read_staged(spark, staged_path, stored_targets(spark, staged_path), keep_month=True))
     if stored is not None:
         return stored
     cols = staging.staged_columns() + [PARTITION]
@@ -135,7 +161,7 @@ def merge_quotes(spark: SparkSession, well_formed: DataFrame, staged_path: str,
     """:func:`merge_increment` over already flattened well-formed quotes."""
     cutoff = fixed_cutoff(spark, staged_path, lookback_days, run_id)
     recent = inc.incremental_filter(well_formed, cutoff)
-    updates = staging.stage_rates(recent, loaded_at=loaded_at)
+    updates = staging.stage_rates(recent, stored_targets(spark, staged_path), loaded_at)
     months = upsert_rows(spark, updates, staged_path)
     return MergeRun(cutoff, months)
 
@@ -160,7 +186,8 @@ def restage_recent(spark: SparkSession, quotes_path: str, staged_path: str, look
     winners = inc.incremental_filter(read_months(spark, quotes_path), cutoff)
     if cutoff is not None:  # whole months before it aren't read
         winners = winners.where(F.col(PARTITION) >= f"{cutoff:%Y-%m}")
-    return MergeRun(cutoff, upsert_rows(spark, staging.stage_rates(winners, loaded_at=loaded_at), staged_path))
+    updates = staging.stage_rates(winners, stored_targets(spark, staged_path), loaded_at)
+    return MergeRun(cutoff, upsert_rows(spark, updates, staged_path))
 
 
 def merge_arrivals(spark: SparkSession, payload_table: str, staged_path: str, state_path: str,

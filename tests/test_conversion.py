@@ -1,9 +1,10 @@
 import datetime as dt
+import random
 
 import pytest
 
 from fxlake.operators import payloads, staging
-from fxlake.operators.conversion import convert_prices, price_change_drivers
+from fxlake.operators.conversion import catalogue_values, convert_prices, price_change_drivers
 from fxlake.plans.staged_table import rebuild_from_quotes, repair_months
 from fxlake.sources.staged import read_staged
 from tests.helpers import payload_rows
@@ -74,3 +75,34 @@ def test_repair_rewrites_only_changed_months(spark, scratch):
     assert stored == {"2025-01-05": 1, "2025-02-05": 2, "2025-03-05": 1, "2025-03-06": 1}
     again = repair_months(spark, staging.stage_rates(full), path)
     assert again.filter("rewritten").isEmpty()
+
+
+def test_catalogue_values_match_a_plain_count(spark):
+    rng = random.Random(3)
+    days = [dt.date(2024, 11, 1) + dt.timedelta(days=n) for n in range(150)]
+    prices = [(n, rng.randrange(12), rng.choice([1.0, 2.5, 40.0, None, -1.0, float("inf"), float("nan")]),
+               rng.choice(["USD", "eur ", "GBP", "XXX", None]), "INR", rng.choice([*days, None])) for n in range(150)]
+    quotes = {(dt.date(2025, 1, 10), "EUR"): 1.1, (dt.date(2025, 2, 28), "EUR"): 1.2, (dt.date(2025, 2, 3), "GBP"): 1.5}
+    latest = spark.createDataFrame([(code, day, "USD", rate) for (day, code), rate in quotes.items()],
+                                   "base_currency string, end_date date, target_currency string, rate double")
+    expected = {}
+    for as_of in (dt.date(2025, 1, 31), dt.date(2025, 2, 28), dt.date(2025, 3, 31)):
+        current = {}
+        for price_id, product, amount, code, _, day in prices:
+            if day and day <= as_of and amount and 0 < amount < float("inf"):
+                current[product] = max(current.get(product, (dt.date.min,)), (day, price_id, amount, (code or "").strip().upper()))
+        groups = {}
+        for *_, amount, code in current.values():
+            groups.setdefault(code, []).append(amount)
+        values = {}
+        for code, amounts in groups.items():
+            known = [(day, rate) for (day, c), rate in quotes.items() if c == code and day <= as_of]
+            day, rate = (as_of, 1.0) if code == "USD" else max(known, default=(None, None))
+            values[code] = (len(amounts), sum(amounts), rate, day, rate and rate * sum(amounts))
+        total = sum(v[-1] or 0 for v in values.values())
+        expected |= {(as_of, code): (*v, v[-1] and v[-1] / total) for code, v in values.items()}
+    found = catalogue_values(spark.createDataFrame(prices, PRICES), latest, dt.date(2025, 1, 31), dt.date(2025, 3, 31)).collect()
+    assert {tuple(r)[:2] for r in found} == expected.keys() and len(found) == len(expected)
+    for row in found:
+        for value, wanted in zip(tuple(row)[2:], expected[tuple(row)[:2]], strict=True):
+            assert value == wanted or value == pytest.approx(wanted)
