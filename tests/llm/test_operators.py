@@ -112,13 +112,16 @@ def test_neighbours_of_made_up_vectors(spark):
     assert hits >= 0.9 * 60 and len(found) == 60
 
 
-def test_search_goes_on_until_true_neighbours_are_found(spark):
+@pytest.mark.parametrize("linked", [
+    lambda i: [(i + 1) % 3000, (i + 2) % 3000],  # the next two rows lead nowhere near
+    lambda i: [i ^ 1],  # pairs without a way out: only new starts help
+])
+def test_search_goes_on_until_true_neighbours_are_found(spark, linked):
     vectors = np.random.default_rng(5).standard_normal((3000, 32))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     distinct = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
     packed = spark.createDataFrame([(i, neighbours._unit(v)) for i, v in enumerate(vectors)], "id long, unit binary")
-    # Links to the next two rows lead nowhere near.
-    links = [(i, (i + k) % 3000, float(units[i] @ units[(i + k) % 3000])) for i in range(3000) for k in (1, 2)]
+    links = [(i, b, float(units[i] @ units[b])) for i in range(3000) for b in linked(i)]
     graph = spark.createDataFrame(links, "a long, b long, score float")
     found = {tuple(r) for r in neighbours.search(graph, distinct, packed, distinct.filter("id % 50 = 0").select("id"),
                                                  5).select("a", "b").collect()}
