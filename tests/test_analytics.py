@@ -3,6 +3,10 @@ import datetime as dt
 import math
 import random
 import statistics
+import tracemalloc
+
+import pandas as pd
+import pyarrow as pa
 
 from fxlake.operators import analytics as an
 from fxlake.operators import graph
@@ -166,6 +170,18 @@ def test_implied_cross_rates_chain_products(spark):
     assert len(got) == 12
 
 
+def test_cross_rates_of_many_currencies_take_little_memory():
+    codes = [f"C{i:03d}" for i in range(400)]
+    quotes = pd.DataFrame({"end_date": D(2025, 1, 1), "base_currency": codes[0], "target_currency": codes[1:], "rate": 2.0})
+    tracemalloc.start()
+    try:
+        found = sum(batch.num_rows for batch in graph._chains(iter(pa.Table.from_pandas(quotes).to_batches())))
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
+    assert found == 400 * 399
+
+
 def test_forecast_beats_a_wide_bound_on_held_out_days(spark):
     rnd = random.Random(11)
     rows = []
