@@ -7,6 +7,7 @@ import tracemalloc
 
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from fxlake.operators import analytics as an
 from fxlake.operators import graph
@@ -182,6 +183,12 @@ def test_cross_rates_of_many_currencies_take_little_memory():
     assert found == 400 * 399
 
 
+def test_dates_are_searched_in_several_tasks(spark):
+    rows = [("USD", D(2025, 1, 1) + dt.timedelta(days=day), "EUR", 1.0) for day in range(40)]
+    found = graph.currency_reachability(_series(spark, rows))
+    assert found.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_forecast_beats_a_wide_bound_on_held_out_days(spark):
     rnd = random.Random(11)
     rows = []
