@@ -23,7 +23,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -39,6 +39,8 @@ LOG_FIELDS = [
     T.StructField("fetched_at", T.TimestampType()),
     T.StructField("final", T.BooleanType()),
 ]
+LOG_TYPES = {"attempt": pa.int32(), "http_status": pa.int32(), "body": pa.string(), "is_json": pa.bool_(),
+             "fetched_at": pa.timestamp("us", "UTC"), "final": pa.bool_()}
 
 
 def _strict_json(body):
@@ -120,15 +122,17 @@ def fetch_log(chunks: DataFrame, transport: Transport, attempts: int = 3, delay:
     ship_package(chunks.sparkSession)
     spread = chunks.repartition(concurrency) if concurrency else chunks
     schema = T.StructType(list(chunks.schema.fields) + LOG_FIELDS)
-    columns = [f.name for f in schema.fields]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Arrow rows, as a data frame for each row would take longer than the row.
         for batch in batches:
-            for chunk in batch.to_dict("records"):
-                for call in call_chunk(chunk, transport, attempts, delay):
-                    yield pd.DataFrame([chunk | call], columns=columns)
+            for place in range(batch.num_rows):
+                row = batch.slice(place, 1)
+                for call in call_chunk(row.to_pylist()[0], transport, attempts, delay):
+                    answer = [pa.array([call[name]], kind) for name, kind in LOG_TYPES.items()]
+                    yield pa.RecordBatch.from_arrays(row.columns + answer, names=row.schema.names + list(LOG_TYPES))
 
-    return spread.mapInPandas(run, schema)
+    return spread.mapInArrow(run, schema)
 
 
 def fetch_chunks(chunks: DataFrame, transport: Transport, attempts: int = 3, delay: float = 1.5,
