@@ -44,7 +44,6 @@ DATE = r"^(?:(?:19|20)[0-9]{2}[-. ][01][0-9][-. ][0-3][0-9]|[0-3]?[0-9][-. ][01]
 HINTS = {"email": "@|[(\\[]at[)\\]]", "number": "[0-9][ ().-]{0,3}[0-9][ ().-]{0,3}[0-9][ ().-]{0,3}[0-9]"}
 
 CONTEXT = 24  # characters looked at before a candidate
-TRAINING_ROWS = 20_000  # candidates learned from, at most
 PRECISION = 0.99
 SPAN = "array<struct<start:int,stop:int,found:string>>"
 
@@ -142,15 +141,18 @@ HARMLESS = {
                 "## ### ###", "#.#######", "978-#-####-####-#", "##.## ##.## ##.##", "####-####", "#### #### ## ##"]),
     "rate": (["buy ", "sold ", "score ", ""], ["# @ #.##", "## @ ###.##", "## @ 1.#.#", "v# @ 2.#"]),
 }
-MADE_UP = 4000
-CONTEXTS = 200
+MADE_UP = 4000  # examples, at least
 
 
 def made_up(contexts: DataFrame, rows: int = MADE_UP, seed: int = 0) -> DataFrame:
-    """Examples with found, before and label (1 for personal data), half of each.
-    ``contexts`` has real text in ``before``, of which at most CONTEXTS are used."""
-    drawn = contexts.select("before").distinct().orderBy(F.xxhash64("before"), "before").limit(CONTEXTS).collect()
-    real = F.array(*[F.lit(r["before"] or "") for r in drawn] or [F.lit("")])
+    """Examples with found, before and label (1 for personal data), half of each and
+    ``rows`` at least.  Each text in ``before`` of ``contexts`` stands before some."""
+    real = contexts.select(F.coalesce("before", F.lit("")).alias("context")).distinct()
+    count = real.count()
+    if not count:
+        real, count = contexts.sparkSession.range(1).select(F.lit("").alias("context")), 1
+    copies = F.sequence(F.lit(1), F.lit(-(-rows // (2 * count))))
+    written = real.withColumn("copy", F.explode(copies)).withColumn("id", F.xxhash64("context", "copy"))
 
     def draw(values: Column, name: str) -> Column:
         return F.element_at(values, (F.pmod(F.xxhash64("id", F.lit(name), F.lit(seed)), F.size(values)) + 1).cast("int"))
@@ -158,25 +160,27 @@ def made_up(contexts: DataFrame, rows: int = MADE_UP, seed: int = 0) -> DataFram
     def examples(label: float, groups: dict) -> DataFrame:
         texts = F.array(*[F.struct(F.array(*map(F.lit, before)).alias("before"), F.array(*map(F.lit, forms)).alias("forms"))
                           for before, forms in groups.values()])
-        chosen = contexts.sparkSession.range(rows // 2).withColumn("group", draw(texts, f"group{label}"))
+        chosen = written.withColumn("group", draw(texts, f"group{label}"))
         digits = F.transform(F.split(draw(F.col("group.forms"), "form"), ""), lambda c, i: F.when(
             c == "#", F.pmod(F.xxhash64("id", i, F.lit(seed)), F.lit(10)).cast("string")).otherwise(c))
-        before = F.concat(draw(real, "context"), F.lit(" "), draw(F.col("group.before"), "before"))
+        before = F.concat("context", F.lit(" "), draw(F.col("group.before"), "before"))
         return chosen.select(F.array_join(digits, "").alias("found"), F.right(before, F.lit(CONTEXT)).alias("before"),
                              F.lit(label).alias("label"))
 
     return examples(1.0, PERSONAL).union(examples(0.0, HARMLESS))
 
 
-def train(base: DataFrame, rows: int = TRAINING_ROWS, precision: float = PRECISION) -> tuple[GBTClassificationModel, float]:
+def train(base: DataFrame, precision: float = PRECISION) -> tuple[GBTClassificationModel, float]:
     """Fit the trees and calibrate the score from which a candidate is added.
 
-    ``base`` has found and before of the base spans, of which at most ``rows``
-    distinct ones are used, chosen by hash.  A third of all examples only sets the
-    threshold: the lowest score from which ``precision`` of them are personal data.
+    ``base`` has found and before of the base spans, which all are used.  A third of
+    all examples only sets the threshold: the lowest score from which ``precision`` of
+    them are personal data.
     """
-    drawn = reuse(base.select("found", "before").distinct().orderBy(F.xxhash64("found", "before"), "found", "before").limit(rows))
-    learned = reuse(_score(drawn.withColumn("label", F.lit(1.0)).union(made_up(drawn))).withColumn(
+    drawn = reuse(base.select("found", "before").distinct().orderBy("found", "before"))
+    examples = drawn.withColumn("label", F.lit(1.0)).union(made_up(drawn))
+    # The trees read the examples many times, so that many small parts would take long.
+    learned = reuse(_score(examples.coalesce(drawn.count() // 5_000 + 1)).withColumn(
         "part", F.pmod(F.xxhash64("found"), F.lit(3))))
     model = GBTClassifier(maxDepth=4, maxIter=10, seed=1).fit(learned.filter("part > 0"))
     steps = model.transform(learned.filter("part = 0")).groupBy(

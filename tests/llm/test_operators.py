@@ -192,3 +192,11 @@ def test_unseen_forms_of_personal_data_are_told_from_harmless_numbers(spark):
     right = len(marked & set(UNSEEN_PERSONAL))
     assert right >= 0.8 * len(UNSEEN_PERSONAL), set(UNSEEN_PERSONAL) - marked
     assert right >= 0.9 * len(marked), marked & set(UNSEEN_HARMLESS)
+
+
+def test_examples_use_every_context(spark):
+    contexts = spark.createDataFrame([(f"c{i:04d}",) for i in range(500)], "before string")
+    examples = personal_data.made_up(contexts).collect()
+    assert {word for r in examples for word in r.before.split() if re.fullmatch("c[0-9]{4}", word)} == {
+        f"c{i:04d}" for i in range(500)}
+    assert sum(r.label for r in examples) * 2 == len(examples) >= personal_data.MADE_UP
