@@ -31,6 +31,8 @@ SETTLED = 0.02  # share of links that a last round may still change
 CHECKED = 200  # queries that are also answered exactly, to measure recall
 STRIP = 512  # vectors that are compared with many others at once
 RECALL = 0.95  # share of their true neighbours that a search must find
+ASKING = 1 << 14  # queries that one task compares with the same neighbours at once
+ROUNDING = 0.0025  # more than what half precision changes in the difference of two cosines
 LINK = np.dtype([("b", "<i8"), ("score", "<f4")])
 
 
@@ -80,10 +82,26 @@ def _pairs(lists: DataFrame) -> DataFrame:
     return lists.select("a", "links").mapInPandas(unpack, "a long, b long, score float")
 
 
+def _packed(pairs: DataFrame) -> DataFrame:
+    """The opposite of ``_pairs``: one list for each a, as a, links and old (false)."""
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            links = []
+            for others, scores in zip(batch["b"], batch["score"], strict=True):
+                links.append(np.empty(len(others), dtype=LINK))
+                links[-1]["b"], links[-1]["score"] = others, scores
+            yield pd.DataFrame({"a": batch["a"], "links": [x.tobytes() for x in links]})
+
+    lists = pairs.groupBy("a").agg(F.collect_list(F.struct("b", "score")).alias("links"))
+    return lists.select("a", "links.b", "links.score").mapInPandas(pack, "a long, links binary").withColumn(
+        "old", F.lit(False))
+
+
 def _nearest(lists: DataFrame, count: int) -> DataFrame:
     """Join all lists of each vector into one of its nearest ``count`` different
-    neighbours.  Returns a, links, the score of the last one as worst, and
-    changed: how many links were not in a list marked as ``old``."""
+    neighbours.  Returns a, links (nearest first), the score of the last one as
+    worst, and fresh: the links that were not in a list marked as ``old``."""
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -94,12 +112,12 @@ def _nearest(lists: DataFrame, count: int) -> DataFrame:
                 links = links[np.argsort(-links["score"], kind="stable")[:count]]
                 old = np.frombuffer(known or b"", dtype=LINK)["b"]
                 rows.append((a, links.tobytes(), links["score"][-1] if len(links) == count else -2.0,
-                             len(links) - np.isin(links["b"], old).sum()))
-            yield pd.DataFrame(rows, columns=["a", "links", "worst", "changed"])
+                             links[~np.isin(links["b"], old)].tobytes()))
+            yield pd.DataFrame(rows, columns=["a", "links", "worst", "fresh"])
 
     return lists.groupBy("a").agg(F.max(F.when(F.col("old"), F.col("links"))).alias("known"),
                                   F.collect_list("links").alias("parts")).mapInPandas(
-        merge, "a long, links binary, worst float, changed long")
+        merge, "a long, links binary, worst float, fresh binary")
 
 
 def _listing(graph: DataFrame, count: int) -> DataFrame:
@@ -182,7 +200,7 @@ def build_graph(vectors: DataFrame, dimensions: int, count: int = NEIGHBOURS, se
             F.collect_list(F.struct("id", "unit", "worst")).alias("members"))
         lists = reuse(_nearest(lists.select("a", "links", F.lit(True).alias("old")).union(
             _compare(groups, count)), count))
-        if lists.agg(F.sum("changed")).first()[0] <= SETTLED * total * count:
+        if lists.agg(F.sum(F.octet_length("fresh"))).first()[0] <= SETTLED * total * count * LINK.itemsize:
             break
     return reuse(_pairs(lists))
 
@@ -219,46 +237,89 @@ def exact_lists(distinct: DataFrame, queries: DataFrame, count: int) -> DataFram
     return distinct.sparkSession.createDataFrame([], "a long, b long") if found is None else found
 
 
+def _look_around(asked: DataFrame, count: int) -> DataFrame:
+    """Compare the queries of each row (``a`` and ``own``, their vectors) with its
+    ``members`` (id, unit).  Returns lists: of all that a query meets in a batch of
+    rows, the nearest ``count``."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            met = []
+            for queries, own, ids, units in batch.itertuples(index=False):
+                links = np.empty((len(queries), len(ids)), dtype=LINK)
+                links["b"], links["score"] = ids, _matrix(own) @ _matrix(units).T
+                met.append((np.repeat(queries, len(ids)), links.ravel()))
+            if not met:
+                continue
+            a, links = (np.concatenate(part) for part in zip(*met, strict=True))
+            a, links = a[a != links["b"]], links[a != links["b"]]
+            order = np.lexsort((links["b"], -links["score"], a))
+            a, links = a[order], links[order]
+            # Equal pairs have equal scores up to rounding; those left are told apart later.
+            first = np.r_[True, (a[1:] != a[:-1]) | (links["b"][1:] != links["b"][:-1])][:len(a)]
+            a, links = a[first], links[first]
+            queries, starts = np.unique(a, return_index=True)
+            yield pd.DataFrame({"a": queries, "links": [
+                part[:count].tobytes() for part in np.split(links, starts[1:])][:len(queries)]})
+
+    return asked.select("asking.a", "asking.own", "members.id", "members.unit").mapInPandas(
+        compare, "a long, links binary").withColumn("old", F.lit(False))
+
+
+def _closest(lists: DataFrame, count: int) -> DataFrame:
+    """The links that can be among the nearest ``count`` by exact cosine: a and b."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            near = []
+            for packed in batch["links"]:
+                links = np.frombuffer(packed, dtype=LINK)
+                least = links["score"][:count][-1:] - ROUNDING
+                near.append(links[links["score"] >= least].tobytes() if len(links) else packed)
+            yield batch.assign(links=near)
+
+    return _pairs(lists.select("a", "links").mapInPandas(cut, "a long, links binary")).select("a", "b")
+
+
 def search(graph: DataFrame, distinct: DataFrame, vectors: DataFrame, queries: DataFrame, count: int) -> DataFrame:
     """Greedy search for each query (id), a vector of the graph: start from its
     own list and, step by step, look at the lists of the best found so far, of
     twice as many each time.  Where the lists lead to nothing new, random vectors
     are new starts.  Some queries are answered exactly too; the search ends when
     it has found enough of their true neighbours, at the latest when it would
-    hold every vector.  Returns a (the query) and b."""
+    hold every vector.  Returns a (the query) and b.
+
+    All queries that look at the same list are compared with it together, and what
+    they find stays packed in lists, so a pair that is looked at takes no row.
+    """
     checked = queries.orderBy(F.xxhash64("id"), "id").limit(CHECKED)
     truth = exact_lists(distinct, checked, count)
     least, total = RECALL * truth.count(), vectors.count()
     own = reuse(queries.join(vectors, "id").select(F.col("id").alias("a"), F.col("unit").alias("own")))
-    found = reuse(graph.join(own.select("a"), "a").withColumn("fresh", F.lit(True)))
-    others = vectors.withColumnRenamed("id", "b")
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                nearness = np.einsum("ij,ij->i", _matrix(batch["own"]), _matrix(batch["unit"]))
-                yield batch[["a", "b"]].assign(score=nearness)
-
-    best = Window.partitionBy("a").orderBy(F.desc("score"), "b")
-    beam, links = NEIGHBOURS, None
-    while found.join(F.broadcast(truth), ["a", "b"]).count() < least:
+    part = F.pmod(F.xxhash64("a"), F.lit(own.count() // ASKING + 1))
+    beam, around = NEIGHBOURS, None
+    found = reuse(_nearest(_packed(graph.join(own.select("a"), "a")), beam))
+    while _pairs(found).join(F.broadcast(truth), ["a", "b"]).count() < least:
         beam *= 2
         if beam >= total:
             return exact_lists(distinct, queries, count)
-        if links is None:
-            links = reuse(graph.select(F.col("a").alias("b"), F.col("b").alias("next")).union(
-                _listing(graph, NEIGHBOURS).select("b", F.col("a").alias("next"))).distinct())
+        if around is None:
+            # Each vector b with its own list, the nearest that list it, and itself.
+            links = graph.select(F.col("a").alias("b"), F.col("b").alias("id")).union(
+                _listing(graph, NEIGHBOURS).select("b", F.col("a").alias("id"))).union(
+                vectors.select(F.col("id").alias("b"), "id")).distinct()
+            around = reuse(links.join(vectors, "id").groupBy("b").agg(
+                F.collect_list(F.struct("id", "unit")).alias("members")))
         # Only what the last step found leads on to something new.
-        reached = found.filter("fresh").join(links, "b").select("a", F.col("next").alias("b"))
-        if found.filter("fresh").isEmpty():
+        reached = _pairs(found.select("a", F.col("fresh").alias("links"))).select("a", "b")
+        if found.filter(F.octet_length("fresh") > 0).isEmpty():
             starts = [r["id"] for r in vectors.orderBy(F.xxhash64("id", F.lit(beam))).limit(STRIP).collect()]
             reached = own.select("a", F.explode(F.lit(starts)).alias("b"))
-        reached = reached.filter("a != b").distinct().join(found.select("a", "b"), ["a", "b"], "left_anti")
-        scored = reached.join(others, "b").join(own, "a").select("a", "b", "own", "unit").mapInPandas(
-            score, "a long, b long, score float")
-        found = reuse(found.withColumn("fresh", F.lit(False)).union(scored.withColumn("fresh", F.lit(True))).withColumn(
-            "rank", F.row_number().over(best)).filter(F.col("rank") <= beam).drop("rank"))
-    return found.select("a", "b")
+        asked = reached.join(own, "a").groupBy("b", part.alias("part")).agg(
+            F.collect_list(F.struct("a", "own")).alias("asking")).join(around, "b")
+        found = reuse(_nearest(found.select("a", "links", F.lit(True).alias("old")).union(
+            _look_around(asked, beam)), beam))
+    return _closest(found, count)
 
 
 def nearest_neighbours(table: DataFrame, is_query: Column, count: int = 5, key: str = "vec_id",

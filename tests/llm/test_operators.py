@@ -131,6 +131,15 @@ def test_search_goes_on_until_true_neighbours_are_found(spark, linked):
     assert len(found & wanted) >= neighbours.RECALL * len(wanted)
 
 
+def test_search_hands_over_only_what_may_be_nearest(spark):
+    vectors = np.random.default_rng(7).standard_normal((2000, 24))
+    distinct = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    packed = spark.createDataFrame([(i, neighbours._unit(v)) for i, v in enumerate(vectors)], "id long, unit binary")
+    graph = spark.createDataFrame([(i, (i + 1) % 2000, -1.0) for i in range(2000)], "a long, b long, score float")
+    found = neighbours.search(graph, distinct, packed, distinct.filter("id % 50 = 0").select("id"), 5)
+    assert 40 * 5 <= found.count() <= 40 * 10
+
+
 def test_outliers_of_a_narrow_cone_have_neighbours(spark):
     rng = np.random.default_rng(6)
     vectors = np.ones(16) + 0.01 * rng.standard_normal((9000, 16))
