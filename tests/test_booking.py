@@ -4,10 +4,11 @@ import datetime as dt
 import itertools
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fxlake.operators import booking
+from fxlake.operators import booking, conversion
 from fxlake.operators.conversion import convert_prices
 from fxlake.operators.revisions import latest_quotes, revision_periods
 
@@ -87,6 +88,19 @@ def test_prices_use_what_was_known_when_recorded(spark, quotes):
     assert {r.status for r in compared.values()} >= {"unconverted", "newly_converted", "restated", "unchanged"}
 
 
+def test_corrected_rates_keep_the_chains(monkeypatch):
+    searches, search = [], conversion._distances
+    monkeypatch.setattr(conversion, "_distances", lambda *args: searches.append(args) or search(*args))
+    edges = pd.DataFrame([(5, "USD", "EUR", 1.0 + i, i, i + 1) for i in range(400)] + [(5, "GBP", "USD", 2.0, 0, 200),
+                         (5, "GBP", "USD", 4.0, 200, booking.FOREVER)],
+                         columns=["day", "base_currency", "target_currency", "rate", "since", "until"])
+    asked = pd.DataFrame([("GBP", "EUR", 5, i, 5) for i in reversed(range(400))],
+                         columns=["from_currency", "to_currency", "price_day", "known_at", "rate_day"])
+    found = booking.chains_as_known(asked, edges).set_index("known_at")
+    assert [found["rate"][i] for i in range(400)] == [(2.0 if i < 200 else 4.0) * (1.0 + i) for i in range(400)]
+    assert set(found["legs"]) == {2} and len(searches) == 1
+
+
 def test_periods_give_back_the_latest_quotes_of_any_moment(spark, quotes):
     periods = revision_periods(spark.createDataFrame(quotes, QUOTES)).collect()
     for hour in (-1, 0, 17, 100, 101, 250, 999):
