@@ -101,6 +101,17 @@ def test_corrected_rates_keep_the_chains(monkeypatch):
     assert set(found["legs"]) == {2} and len(searches) == 1
 
 
+def test_corrections_are_one_period_of_a_quoted_pair():
+    columns = ["day", "base_currency", "target_currency", "rate", "since", "until"]
+    edges = pd.DataFrame([(5, "USD", "EUR", 1.0, i, i + 1) for i in (3, 0, 1, 7, 2, 8)] + [(5, "USD", "GBP", 1.0, 4, 9)],
+                         columns=columns)
+    assert booking.quoted_periods(edges)[["target_currency", "since", "until"]].to_numpy().tolist() == [
+        ["EUR", 0, 4], ["EUR", 7, 9], ["GBP", 4, 9]]
+    assert sorted(booking.linked_periods(edges)[["code", "linked", "since", "until"]].to_numpy().tolist()) == [
+        ["EUR", "EUR", 0, 4], ["EUR", "EUR", 7, 9], ["GBP", "EUR", 7, 9], ["GBP", "GBP", 4, 7], ["USD", "EUR", 0, 4],
+        ["USD", "EUR", 7, 9], ["USD", "GBP", 4, 7]]
+
+
 def test_periods_give_back_the_latest_quotes_of_any_moment(spark, quotes):
     periods = revision_periods(spark.createDataFrame(quotes, QUOTES)).collect()
     for hour in (-1, 0, 17, 100, 101, 250, 999):
